@@ -80,7 +80,7 @@ def sensor_name(serial: Column | str) -> Column:
 
 def normalise_status(c: Column | str) -> Column:
     """Machine status with blanks and tabs trimmed, upper-cased and aliases unified."""
-    s = F.upper(F.trim(_col(c), STATUS_WHITESPACE))
+    s = F.upper(F.trim(_col(c), F.lit(STATUS_WHITESPACE)))
     out = F.when(s.isNull() | (s == ""), F.lit(STATUS_UNKNOWN))
     for alias, canonical in STATUS_ALIASES.items():
         out = out.when(s == alias, F.lit(canonical))

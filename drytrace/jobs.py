@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, sheets
+from drytrace.plans import alignment, infrared, logger, overview, protocols, reports, sheets
+from drytrace.sources import catalog
 from drytrace.sources.tables import Tables
 
 
@@ -62,3 +63,189 @@ def dryness_label_table(spark: SparkSession, folder: str) -> DataFrame:
     """One label per complete line of each machine's latest weighing sheet."""
     t = Tables(spark, folder)
     return sheets.dryness_label_table(t.weighing_sheets, t.machines)
+
+
+def recorder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorder line with its position in the machine's time order."""
+    return reports.recorder_ingest(Tables(spark, folder))
+
+
+def recorder_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct recorder rows with their number of copies."""
+    return reports.recorder_dedup(Tables(spark, folder))
+
+
+def duplicate_readings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: repeated deliveries and times recorded by several lines."""
+    return reports.duplicate_readings_report(Tables(spark, folder))
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: lines that reached the store more than an hour after measuring."""
+    return reports.late_arrivals_report(Tables(spark, folder))
+
+
+def readings_outside_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and day: readings inside and outside runs."""
+    return reports.readings_outside_runs(Tables(spark, folder))
+
+
+def run_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid run: readings won and channel summaries."""
+    return reports.run_reading_stats(Tables(spark, folder))
+
+
+def run_status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and unified status: reading counts."""
+    return reports.run_status_profile(Tables(spark, folder))
+
+
+def setpoint_echo_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: recorder-echoed n_UL values that disagree with the protocol."""
+    return reports.setpoint_echo_check(Tables(spark, folder))
+
+
+def approx_run_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: approximate median and 90th percentile of air temperature."""
+    return reports.approx_run_quantiles(Tables(spark, folder))
+
+
+def approx_daily_distinct_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and day: estimated distinct reading times."""
+    return reports.approx_daily_distinct_timestamps(Tables(spark, folder))
+
+
+def asof_vs_interval_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """In-run readings that the as-of run test drops."""
+    return reports.asof_vs_interval_mismatch(Tables(spark, folder))
+
+
+def gapless_index(spark: SparkSession, folder: str) -> DataFrame:
+    """In-run readings numbered 0..n-1 per machine."""
+    return reports.gapless_index(Tables(spark, folder))
+
+
+def stride_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Evenly spaced axis ticks of each machine's gap-free series."""
+    return reports.stride_sample(Tables(spark, folder))
+
+
+def protocol_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed runs in start order per machine."""
+    return protocols.protocol_ingest(Tables(spark, folder).run_protocols)
+
+
+def scan_logger_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed logger-protocol intervals without blank lines."""
+    return protocols.scan_logger_protocol(Tables(spark, folder).logger_protocols)
+
+
+def run_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of overlapping runs per machine."""
+    return protocols.run_overlap_pairs(Tables(spark, folder).run_protocols)
+
+
+def protocol_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every protocol line with its alignment-relevant defects."""
+    t = Tables(spark, folder)
+    return protocols.protocol_validation(t.run_protocols, t.machines)
+
+
+def scan_weighings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines of each machine's latest weighing sheet."""
+    return sheets.scan_weighings(Tables(spark, folder).weighing_sheets)
+
+
+def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighing lines with block keys and labels filled down."""
+    return sheets.forward_fill_sheet(Tables(spark, folder).weighing_sheets)
+
+
+def mass_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed mass differences beside the stored ones."""
+    return sheets.mass_difference(Tables(spark, folder).weighing_sheets)
+
+
+def dryness_block_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed weighing block means beside the stored labels."""
+    return sheets.dryness_block_mean(Tables(spark, folder).weighing_sheets)
+
+
+def sheet_consistency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: defects of the weighing sheet in use."""
+    t = Tables(spark, folder)
+    return sheets.sheet_consistency_report(t.weighing_sheets, t.machines)
+
+
+def sheet_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of superseded sheet files against the latest file."""
+    t = Tables(spark, folder)
+    return sheets.sheet_version_diff(t.weighing_sheets, t.machines)
+
+
+def scan_ir_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed infrared lines with block keys."""
+    return infrared.scan_ir_sheet(Tables(spark, folder).ir_samples)
+
+
+def ir_block_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed infrared block means beside the stored ones."""
+    return infrared.ir_block_mean(Tables(spark, folder).ir_samples)
+
+
+def logger_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed logger lines with filled serials and sensor names."""
+    return logger.logger_ingest(Tables(spark, folder).logger_readings)
+
+
+def pivot_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per machine and logger time with a value per sensor."""
+    return logger.pivot_sensors(Tables(spark, folder).logger_readings)
+
+
+def logger_protocol_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Logger lines inside any logger-protocol interval."""
+    t = Tables(spark, folder)
+    return logger.logger_protocol_filter(t.logger_readings, t.logger_protocols)
+
+
+def logger_run_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide logger table kept inside the latest-started run."""
+    t = Tables(spark, folder)
+    return logger.logger_run_table(t.logger_readings, t.run_protocols)
+
+
+def logger_run_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and sensor: in-run temperature summaries."""
+    t = Tables(spark, folder)
+    return logger.logger_run_sensor_stats(t.logger_readings, t.run_protocols)
+
+
+def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: approximate temperature percentiles."""
+    return logger.approx_sensor_quantiles(Tables(spark, folder).logger_readings)
+
+
+def logger_serial_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: files, lines, time range and serial spellings."""
+    return logger.logger_serial_inventory(Tables(spark, folder).logger_readings)
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and setting: runs, readings and label."""
+    return overview.label_coverage(Tables(spark, folder))
+
+
+def setting_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and setting: label beside infrared and air temperature."""
+    return overview.setting_overview(Tables(spark, folder))
+
+
+def machine_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per machine."""
+    return overview.machine_overview(Tables(spark, folder))
+
+
+def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogued file with its role and readability."""
+    return catalog.source_catalog(Tables(spark, folder).file_catalog)

@@ -1,17 +1,20 @@
-"""Fill-down within ordered groups (files), split into bounded chunks.
-
-A file's lines are cut into chunks of ``chunk_lines`` consecutive order
-values.  Inside a chunk the last non-null value at or above each line comes
-from a window over that chunk only; the value carried into a chunk from the
-lines above it comes from a small per-chunk summary table.  A single huge file
-is therefore spread over many tasks instead of being sorted in one.
+"""Fill-down within ordered groups, split into bounded chunks.
+
+Rows of a group (a file, or a machine and sensor) are cut into chunks: by
+default runs of ``chunk_lines`` consecutive line numbers, or any caller-given
+monotone chunk column such as a day bin.  Inside a chunk the last non-null
+value at or above each row comes from a window over that chunk only; the value
+carried into a chunk from the rows above comes from a small per-chunk summary.
+A single huge group is therefore spread over many tasks instead of being
+sorted in one.  The same operator gives a backward as-of join: union both
+sides, fill the right side's values down, keep the left rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
@@ -20,23 +23,28 @@ DEFAULT_CHUNK_LINES = 100_000
 
 
 def fill_down(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("source_file",),
-              order: str = "line_no", chunk_lines: int = DEFAULT_CHUNK_LINES,
+              order: Sequence[str] | str = "line_no", chunk: Column | None = None,
+              chunk_lines: int = DEFAULT_CHUNK_LINES,
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace nulls in ``columns`` by the last non-null value at or above, per ``by`` group.
 
-    Order is ``order`` ascending (a numeric line number).  Values never cross
-    into another group, and leading nulls stay null.  Each column is filled on
-    its own.
+    ``order`` gives the row order (ascending); ``chunk`` must be a column that
+    never decreases along it (default: ``line_no`` divided into runs of
+    ``chunk_lines``).  Values never cross into another group, and leading
+    nulls stay null.  Each column is filled on its own.
     """
-    chunk = F.floor(F.col(order) / F.lit(chunk_lines)).cast("long")
+    order_cols = [order] if isinstance(order, str) else list(order)
+    if chunk is None:
+        chunk = F.floor(F.col(order_cols[0]) / F.lit(chunk_lines)).cast("long")
     keyed = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed
     for c in columns:
         local = local.withColumn(f"_loc_{c}", F.last(c, ignorenulls=True).over(w))
 
+    ordering = F.struct(*order_cols)
     summary = keyed.groupBy(*by, "_chunk").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in columns]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in columns]
     )
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -45,6 +53,4 @@ def fill_down(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("sourc
     joined = local.join(sized_broadcast(carry, max_broadcast_rows), [*by, "_chunk"], "left")
     for c in columns:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_loc_{c}"), F.col(f"_carry_{c}")))
-    return joined.drop("_chunk", *[f"_loc_{c}" for c in columns], *[f"_carry_{c}" for c in columns]).select(
-        *df.columns
-    )
+    return joined.select(*df.columns)

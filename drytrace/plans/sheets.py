@@ -259,10 +259,10 @@ def sheet_version_diff(sheets: DataFrame, machines: DataFrame,
     """Labels of superseded sheet files beside the latest file's label for the same key."""
     lines = label_lines(sheets, machines, max_broadcast_rows)
     per_file = first_per_key(
-        lines.withColumn("_n", F.when(_listed("n_UL"), F.col("n_UL")))
-        .withColumn("_T", F.when(_listed("T_drying"), F.col("T_drying")))
-        .withColumn("_t", F.when(_listed("t_duration"), F.col("t_key"))),
-        ["machine", "source_file", "_k1", "_k2"], F.struct("_n", "_T", "_t", "dryness"), "line_no", "_v",
+        lines.withColumn("_speed", F.when(_listed("n_UL"), F.col("n_UL")))
+        .withColumn("_heat", F.when(_listed("T_drying"), F.col("T_drying")))
+        .withColumn("_impulse", F.when(_listed("t_duration"), F.col("t_key"))),
+        ["machine", "source_file", "_k1", "_k2"], F.struct("_speed", "_heat", "_impulse", "dryness"), "line_no", "_v",
     )
     latest = sized_broadcast(latest_sheet_files(sheets), max_broadcast_rows)
     tagged = per_file.join(latest, "machine")
@@ -277,9 +277,9 @@ def sheet_version_diff(sheets: DataFrame, machines: DataFrame,
     return joined.select(
         F.col("o.machine").alias("machine"),
         F.col("o.source_file").alias("old_file"),
-        F.col("o._v._n").alias("n_UL"),
-        F.col("o._v._T").alias("T_drying"),
-        F.col("o._v._t").alias("t_duration"),
+        F.col("o._v._speed").alias("n_UL"),
+        F.col("o._v._heat").alias("T_drying"),
+        F.col("o._v._impulse").alias("t_duration"),
         F.col("o._v.dryness").alias("old_label"),
         F.col("n._v.dryness").alias("latest_label"),
         (F.col("n._v.dryness") - F.col("o._v.dryness")).alias("delta"),
