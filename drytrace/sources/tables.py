@@ -57,14 +57,18 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
 class Tables:
     """Lazy access to the input tables of one folder, each read at most once per plan."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
+        for name, df in (frames or {}).items():
+            self._cache[name] = require_columns(df, REQUIRED_COLUMNS.get(name, ()), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
+            if self.folder is None:
+                raise ValueError(f"no table {name} given")
             self._cache[name] = load(self.spark, self.folder, name)
         return self._cache[name]
