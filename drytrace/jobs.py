@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, infrared, logger, overview, protocols, reports, sheets
+from drytrace.plans import alignment, infrared, logger, outputs, overview, protocols, reports, sheets
+from drytrace.session import scratch_path
 from drytrace.sources import catalog
 from drytrace.sources.tables import Tables
 
@@ -249,3 +250,19 @@ def machine_overview(spark: SparkSession, folder: str) -> DataFrame:
 def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogued file with its role and readability."""
     return catalog.source_catalog(Tables(spark, folder).file_catalog)
+
+
+def recorder_logger_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """For each in-run reading, the latest temperature of each logger sensor at or before it."""
+    t = Tables(spark, folder)
+    return logger.recorder_logger_asof(alignment.interval_filter(t), t.logger_readings)
+
+
+def result_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled readings written as per-machine CSV result folders and read back strictly."""
+    return outputs.result_csv_roundtrip(Tables(spark, folder), scratch_path(spark, "labelled-csv"))
+
+
+def machine_outputs_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every machine's recorder, logger and labelled outputs; rows stored per output."""
+    return outputs.machine_outputs_refresh(Tables(spark, folder), scratch_path(spark, "outputs"))

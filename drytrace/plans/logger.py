@@ -187,3 +187,37 @@ def plot_series(wide: DataFrame, machines: Sequence[str] | None = None, ticks: i
         "tick_label", F.when(F.col("x") % step == 0, F.date_format("Time", TICK_LABEL_FORMAT))
     )
     return labelled.join(wide, ["machine", "Time"]).select("machine", "x", "Time", "sensor_values", "tick_label")
+
+
+def recorder_logger_asof(readings: DataFrame, logger: DataFrame,
+                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """For each reading and each logger sensor of its machine, the latest cell at or before it.
+
+    Both sides can be large, so instead of a join the readings (one row per
+    sensor of their machine) and the non-null cells are unioned and the cell
+    is filled down per (machine, sensor) in time order, cells before readings
+    at equal times, in day chunks.  ``logger_time`` and ``temperature`` are
+    null when the sensor has no earlier cell.
+    """
+    lines = logger_lines(logger)
+    sensors = machine_sensors(lines).select("machine", F.explode("sensors").alias("sensor"))
+    expanded = readings.select("machine", "source_file", "line_no", "Timestamp").join(
+        sized_broadcast(sensors, max_broadcast_rows), "machine"
+    )
+    cells = logger_cells(lines).where(F.col("value").isNotNull())
+    left = expanded.select(
+        "machine", "sensor", F.col("Timestamp").alias("_t"), F.lit(1).alias("_kind"), "source_file", "line_no",
+        "Timestamp", F.lit(None).cast("struct<Time:timestamp_ntz,value:double>").alias("_cell"),
+    )
+    right = cells.select(
+        "machine", "sensor", F.col("Time").alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("Timestamp"), F.struct("Time", "value").alias("_cell"),
+    )
+    both = left.unionByName(right)
+    filled = fill_down(both, ["_cell"], by=("machine", "sensor"), order=("_t", "_kind"),
+                       chunk=time_bin("_t", DAY_SECONDS), max_broadcast_rows=max_broadcast_rows)
+    return filled.where(F.col("_kind") == 1).select(
+        "machine", "source_file", "line_no", "Timestamp", "sensor",
+        F.col("_cell.Time").alias("logger_time"), F.col("_cell.value").alias("temperature"),
+    )

@@ -24,6 +24,8 @@ def write_machine_csv(df: DataFrame, path: str, partition: str = "machine") -> N
         .option("header", True)
         .option("timestampNTZFormat", RESULT_TIME_FORMAT)
         .option("timestampFormat", RESULT_TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(partition)
         .csv(path)
     )
@@ -37,6 +39,8 @@ def read_machine_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", RESULT_TIME_FORMAT)
         .option("timestampFormat", RESULT_TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
