@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, infrared, logger, outputs, overview, protocols, reports, sheets
+from drytrace.plans import alignment, infrared, logger, models, outputs, overview, protocols, reports, sheets
 from drytrace.session import scratch_path
 from drytrace.sources import catalog
 from drytrace.sources.tables import Tables
@@ -266,3 +266,18 @@ def result_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def machine_outputs_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every machine's recorder, logger and labelled outputs; rows stored per output."""
     return outputs.machine_outputs_refresh(Tables(spark, folder), scratch_path(spark, "outputs"))
+
+
+def dryness_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Dryness of later runs predicted from their recorder channels."""
+    return models.dryness_regression(Tables(spark, folder))
+
+
+def sensor_fusion_dryness(spark: SparkSession, folder: str) -> DataFrame:
+    """One fused dryness estimate per run from recorder, logger and infrared evidence."""
+    return models.sensor_fusion_dryness(Tables(spark, folder))
+
+
+def virtual_sensor_estimation(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned stand-in logger temperature for every recorder reading."""
+    return models.virtual_sensor_estimation(Tables(spark, folder))
