@@ -281,3 +281,8 @@ def sensor_fusion_dryness(spark: SparkSession, folder: str) -> DataFrame:
 def virtual_sensor_estimation(spark: SparkSession, folder: str) -> DataFrame:
     """A learned stand-in logger temperature for every recorder reading."""
     return models.virtual_sensor_estimation(Tables(spark, folder))
+
+
+def logger_plot_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart table of each machine's wide logger output: gap-free x, time, values, sparse labels."""
+    return outputs.logger_plot_series(Tables(spark, folder), scratch_path(spark, "logger-wide"))
