@@ -92,6 +92,9 @@ def containing_run(readings: DataFrame, runs: DataFrame, time: str = "Timestamp"
     bins = _bins(valid, by, F.col("start_time"), F.col("end_time"), _run_struct(payload),
                  bin_seconds, max_broadcast_rows)
     t = F.col(time)
+    if matched_only:
+        # A null time matches no run; filtering first lets the scan skip those rows.
+        readings = readings.where(t.isNotNull())
     joined = readings.withColumn("_bin", time_bin(t, bin_seconds)).join(
         bins, [*by, "_bin"], "inner" if matched_only else "left"
     )
@@ -166,7 +169,7 @@ def asof_end_filter(readings: DataFrame, runs: DataFrame, time: str = "Timestamp
     bins = _bins(ranges, by, F.col("start_time"), F.col("end_time"), _run_struct((), [F.col("_next")]),
                  bin_seconds, max_broadcast_rows)
     t = F.col(time)
-    joined = readings.withColumn("_bin", time_bin(t, bin_seconds)).join(bins, [*by, "_bin"], "inner")
+    joined = readings.where(t.isNotNull()).withColumn("_bin", time_bin(t, bin_seconds)).join(bins, [*by, "_bin"], "inner")
     hit = F.filter(
         "_runs",
         lambda r: (r["start_time"] <= t) & (t <= r["end_time"]) & (r["_next"].isNull() | (t < r["_next"])),

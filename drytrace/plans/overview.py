@@ -26,16 +26,23 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], ho
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def label_coverage(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
-    """Per machine and setting of its valid runs: runs, labelled readings and the label itself."""
-    runs = valid_intervals(runs_of(t)).groupBy(*SETTING_KEY).agg(F.count(F.lit(1)).alias("runs"))
-    readings = labelled_recorder_readings(t, bin_seconds).groupBy(*SETTING_KEY).agg(
-        F.count(F.lit(1)).alias("readings")
+def _labelled_by_setting(t: Tables, bin_seconds: int) -> DataFrame:
+    """Labelled readings per machine and setting: count and mean air temperature, in one pass."""
+    return labelled_recorder_readings(t, bin_seconds).groupBy(*SETTING_KEY).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("air_temp_c").alias("air_temp_mean")
     )
+
+
+def _coverage(t: Tables, bin_seconds: int) -> DataFrame:
+    runs = valid_intervals(runs_of(t)).groupBy(*SETTING_KEY).agg(F.count(F.lit(1)).alias("runs"))
     labels = attach_dryness(runs.select(*SETTING_KEY), t.weighing_sheets, t.machines)
-    out = _null_safe_join(runs, sized_broadcast(readings), SETTING_KEY)
-    out = _null_safe_join(out, labels, SETTING_KEY)
-    return out.select(
+    out = _null_safe_join(runs, sized_broadcast(_labelled_by_setting(t, bin_seconds)), SETTING_KEY)
+    return _null_safe_join(out, labels, SETTING_KEY)
+
+
+def label_coverage(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Per machine and setting of its valid runs: runs, labelled readings and the label itself."""
+    return _coverage(t, bin_seconds).select(
         *SETTING_KEY, "runs", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         "dryness", F.col("dryness").isNotNull().alias("labelled"),
     )
@@ -43,30 +50,24 @@ def label_coverage(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFra
 
 def setting_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Label coverage rows beside the matching infrared blocks and the in-run air temperature."""
-    cov = label_coverage(t, bin_seconds).select(*SETTING_KEY, "dryness")
+    cov = _coverage(t, bin_seconds).select(*SETTING_KEY, "dryness", "air_temp_mean")
     models = sized_broadcast(t.machines.select("machine", "model"))
     blocks = ir_block_mean(t.ir_samples).join(models, "machine")
     drum = blocks.where(F.col("model") == "drum").groupBy(
         "machine", "n_UL", F.col("T_dryness").alias("T_drying")
-    ).agg(F.sum("n").alias("_n"), F.sum(F.col("mean_ir") * F.col("n")).alias("_sum"))
+    ).agg(F.sum("n").alias("_dn"), F.sum(F.col("mean_ir") * F.col("n")).alias("_dsum"))
     impulse = blocks.where(F.col("model") == "impulse").groupBy(
         "machine", F.col("t_duration_impulse").alias("t_duration")
-    ).agg(F.sum("n").alias("_n"), F.sum(F.col("mean_ir") * F.col("n")).alias("_sum"))
-    with_model = cov.join(models, "machine", "left")
-    d = with_model.join(
-        drum.withColumnsRenamed({"_n": "_dn", "_sum": "_dsum"}), ["machine", "n_UL", "T_drying"], "left"
-    )
-    d = d.join(impulse.withColumnsRenamed({"_n": "_in", "_sum": "_isum"}), ["machine", "t_duration"], "left")
+    ).agg(F.sum("n").alias("_in"), F.sum(F.col("mean_ir") * F.col("n")).alias("_isum"))
+    d = cov.join(models, "machine", "left")
+    d = d.join(sized_broadcast(drum), ["machine", "n_UL", "T_drying"], "left")
+    d = d.join(sized_broadcast(impulse), ["machine", "t_duration"], "left")
     ir_n = F.when(F.col("model") == "drum", F.col("_dn")).when(F.col("model") == "impulse", F.col("_in"))
     ir_sum = F.when(F.col("model") == "drum", F.col("_dsum")).when(F.col("model") == "impulse", F.col("_isum"))
     d = d.withColumn("ir_n", F.coalesce(ir_n, F.lit(0)).cast("long")).withColumn(
         "ir_mean", F.when(F.col("ir_n") > 0, ir_sum / F.col("ir_n"))
     )
-    air = labelled_recorder_readings(t, bin_seconds).groupBy(*SETTING_KEY).agg(
-        F.avg("air_temp_c").alias("air_temp_mean")
-    )
-    out = _null_safe_join(d, sized_broadcast(air), SETTING_KEY)
-    return out.select(*SETTING_KEY, "dryness", "ir_n", "ir_mean", "air_temp_mean")
+    return d.select(*SETTING_KEY, "dryness", "ir_n", "ir_mean", "air_temp_mean")
 
 
 def machine_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
