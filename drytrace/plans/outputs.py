@@ -63,8 +63,11 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
         require_columns(getattr(t, name), REQUIRED_COLUMNS[name], name)
     listed = _listed_machines(t, machines)
     root = out_root.rstrip("/")
-    write_machine_csv(recorder_run_readings(t, bin_seconds).join(listed, "machine", "left_semi"), f"{root}/recorder_runs")
-    write_machine_csv(labelled_recorder_readings(t, bin_seconds).join(listed, "machine", "left_semi"), f"{root}/labelled")
+    order = ("Timestamp", "source_file", "line_no")
+    write_machine_csv(recorder_run_readings(t, bin_seconds).join(listed, "machine", "left_semi"),
+                      f"{root}/recorder_runs", sort_by=order)
+    write_machine_csv(labelled_recorder_readings(t, bin_seconds).join(listed, "machine", "left_semi"),
+                      f"{root}/labelled", sort_by=order)
     write_wide_csv(logger_run_table(t.logger_readings, t.run_protocols, bin_seconds).join(listed, "machine", "left_semi"),
                    f"{root}/logger_runs")
     return output_counts(t, root, listed)

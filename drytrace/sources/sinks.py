@@ -16,8 +16,17 @@ from drytrace.functions.parsing import RESULT_TIME_FORMAT
 from drytrace.session import sized_broadcast
 
 
-def write_machine_csv(df: DataFrame, path: str, partition: str = "machine") -> None:
-    """Write ``df`` as header CSV partitioned by machine, replacing only the machines written."""
+def write_machine_csv(df: DataFrame, path: str, partition: str = "machine",
+                      sort_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as header CSV partitioned by machine, replacing only the machines written.
+
+    With ``sort_by`` the rows are range-partitioned and sorted on
+    ``(machine, *sort_by)``, so a machine's part files, taken in name order,
+    hold its rows in that order (the sort runs in parallel, not in one task).
+    """
+    if sort_by:
+        keys = (partition, *sort_by)
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
