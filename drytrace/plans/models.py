@@ -8,7 +8,7 @@ nothing is collected to the driver except the fitted coefficients.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +29,27 @@ STATUSES = ("RUN", "IDLE", "HEAT", "COOL", "FAULT")
 LOGGER_MATCH_SECONDS = 120
 
 
-def _regressor(features: list[str], label: str, prediction: str = "prediction") -> Pipeline:
-    """Impute missing features with training means, scale, and fit a lightly regularised linear model."""
+def _regressor(features: list[str], label: str, prediction: str = "prediction",
+               categories: tuple[str, ...] = ()) -> Pipeline:
+    """Impute missing features with training means, scale, and fit a lightly regularised linear model.
+
+    ``categories`` are one-hot encoded; values unseen in training get their own slot.
+    """
     imputed = [f"_imp_{c}" for c in features]
-    return Pipeline(stages=[
-        Imputer(inputCols=features, outputCols=imputed, strategy="mean"),
+    stages = [Imputer(inputCols=features, outputCols=imputed, strategy="mean")]
+    encoded = []
+    for c in categories:
+        stages += [StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep"),
+                   OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_oh_{c}", handleInvalid="keep")]
+        encoded.append(f"_oh_{c}")
+    stages += [
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_scaled", *encoded], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol=label, predictionCol=prediction,
                          regParam=0.01, elasticNetParam=0.0),
-    ])
+    ]
+    return Pipeline(stages=stages)
 
 
 def run_features(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
@@ -164,8 +175,9 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
     Training pairs are readings whose machine had a logger cell at most
     ``LOGGER_MATCH_SECONDS`` before them (mean over the machine's sensors);
     readings before ``split`` train, the model then scores every reading.
-    The machine's pooled infrared surface temperature joins as a feature, so
-    machines without loggers still get a calibrated level.
+    Features are the channels, the time of day and the machine (one-hot, with
+    a shared slot for machines without loggers, which also get the machine's
+    pooled infrared surface temperature as a level).
     """
     rec = t.recorder_readings.where(F.col("Timestamp").isNotNull()).select(
         "machine", "source_file", "line_no", "Timestamp", *RECORDER_CHANNELS
@@ -181,9 +193,12 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
     rows = rec.dropDuplicates(["source_file", "line_no"]).join(
         observed, ["machine", "source_file", "line_no", "Timestamp"], "left"
     ).join(sized_broadcast(ir), "machine", "left")
-    features = [*RECORDER_CHANNELS, "machine_ir_temp"]
+    hour = F.hour("Timestamp") + F.minute("Timestamp") / 60.0
+    rows = rows.withColumn("_hour_sin", F.sin(hour * (2 * 3.141592653589793 / 24))).withColumn(
+        "_hour_cos", F.cos(hour * (2 * 3.141592653589793 / 24)))
+    features = [*RECORDER_CHANNELS, "machine_ir_temp", "_hour_sin", "_hour_cos"]
     train = rows.where(F.col("logger_temp").isNotNull() & (F.col("Timestamp") < F.lit(split).cast("timestamp_ntz")))
-    model = _regressor(features, "logger_temp", "virtual_temp").fit(train)
+    model = _regressor(features, "logger_temp", "virtual_temp", categories=("machine",)).fit(train)
     return model.transform(rows).select(
         "machine", "source_file", "line_no", "Timestamp", "logger_temp",
         F.col("virtual_temp").cast("double").alias("virtual_temp"),

@@ -73,3 +73,15 @@ def test_fused_dryness_is_at_least_as_good_as_the_weakest_source(spark, medium_d
     errs = {c: np.mean(np.abs(held.dryness - held[c])) for c in ("recorder_estimate", "ir_estimate", "fused_estimate")
             if held[c].notna().all()}
     assert errs["fused_estimate"] <= max(v for k, v in errs.items() if k != "fused_estimate")
+
+
+def test_virtual_sensor_beats_constant_on_held_out_readings(spark, medium_dir):
+    out = models.virtual_sensor_estimation(Tables(spark, medium_dir)).toPandas()
+    assert np.isfinite(out.virtual_temp).all()
+    split = np.datetime64("2026-01-01")
+    seen = out[out.has_logger]
+    train, held = seen[seen.Timestamp < split], seen[seen.Timestamp >= split]
+    assert len(held) > 0
+    mae = np.mean(np.abs(held.logger_temp - held.virtual_temp))
+    base = np.mean(np.abs(held.logger_temp - train.logger_temp.mean()))
+    assert mae < base
