@@ -286,3 +286,13 @@ def virtual_sensor_estimation(spark: SparkSession, folder: str) -> DataFrame:
 def logger_plot_series(spark: SparkSession, folder: str) -> DataFrame:
     """Chart table of each machine's wide logger output: gap-free x, time, values, sparse labels."""
     return outputs.logger_plot_series(Tables(spark, folder), scratch_path(spark, "logger-wide"))
+
+
+def recorder_sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and day: sampling gaps between consecutive recorder times."""
+    return reports.recorder_sampling_gaps(Tables(spark, folder))
+
+
+def run_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid run: protocol length beside the span its readings cover."""
+    return reports.run_coverage_check(Tables(spark, folder))

@@ -7,7 +7,7 @@ shuffle carries one partial row per run and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drytrace.functions.parsing import TICK_LABEL_FORMAT, normalise_status, time_bin
@@ -211,3 +211,49 @@ def stride_sample(t: Tables, ticks: int = 10, bin_seconds: int = DEFAULT_BIN_SEC
     return numbered.where(F.col("x") % step == 0).select(
         "machine", "x", "Timestamp", F.date_format("Timestamp", TICK_LABEL_FORMAT).alias("label")
     )
+
+
+def recorder_sampling_gaps(t: Tables, gap_seconds: int = 60) -> DataFrame:
+    """Per machine and day: readings, distinct times, the largest gap between consecutive
+    distinct reading times (seconds) and how many gaps exceed ``gap_seconds``.
+
+    The window runs per machine and day over distinct times only, so repeated
+    deliveries neither create zero gaps nor enlarge a group.
+    """
+    rec = t.recorder_readings.where(F.col("Timestamp").isNotNull()).select(
+        "machine", F.to_date("Timestamp").alias("day"), "Timestamp"
+    )
+    per_time = rec.groupBy("machine", "day", "Timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("machine", "day").orderBy("Timestamp")
+    gap = F.timestamp_diff("SECOND", F.lag("Timestamp").over(w), F.col("Timestamp"))
+    gaps = per_time.withColumn("_gap", gap)
+    return gaps.groupBy("machine", "day").agg(
+        F.sum("_n").cast("long").alias("readings"),
+        F.count(F.lit(1)).alias("distinct_times"),
+        F.max("_gap").alias("max_gap_seconds"),
+        F.count(F.when(F.col("_gap") > gap_seconds, F.lit(1))).alias("long_gaps"),
+    )
+
+
+def run_coverage_check(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Per valid run: protocol length beside the span its winning readings actually cover.
+
+    ``first_reading``/``last_reading`` bound the readings the run wins;
+    ``covered_share`` is their span over the protocol span (null for a run of
+    zero length or without readings).  Runs whose recorder data starts late or
+    stops early stand out with a low share.
+    """
+    tagged = tagged_readings(t, ("Timestamp",), bin_seconds=bin_seconds)
+    spans = tagged.groupBy(*RUN_ID).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("Timestamp").alias("first_reading"),
+        F.max("Timestamp").alias("last_reading"),
+    )
+    runs = valid_intervals(runs_of(t)).select(*RUN_ID, "start_time", "end_time")
+    out = runs.join(spans, list(RUN_ID), "left")
+    protocol = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
+    covered = F.timestamp_diff("SECOND", F.col("first_reading"), F.col("last_reading"))
+    return out.select(
+        *RUN_ID, "start_time", "end_time", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        "first_reading", "last_reading", (protocol / 60).cast("long").alias("protocol_minutes"),
+        F.when(protocol > 0, covered / protocol).alias("covered_share"),
+    )
