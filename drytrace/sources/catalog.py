@@ -9,9 +9,11 @@ when it has a role, ends in ``.csv`` (exact case) and is not a temporary
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
+
 # Role of each input folder name (lower-case), as laid out under a machine folder.
 FOLDER_ROLES = {
     "datarecorder": "recorder",
@@ -33,11 +35,13 @@ def _role(folder):
     return out
 
 
-def source_catalog(file_catalog: DataFrame) -> DataFrame:
+def source_catalog(file_catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every catalogued file with its role, file name, readability and whether it is the sheet in use.
 
     The job fails when a machine has no readable file of a required role, or
-    when one role of a machine is fed by more than one folder.
+    when one role of a machine is fed by more than one folder.  Per-machine
+    facts are partial aggregates joined back, so a machine with a huge file
+    list is never gathered into one task.
     """
     file_name = F.element_at(F.split("path", "/"), -1)
     df = file_catalog.select("path", "machine", "folder", "length").withColumn("role", _role(F.col("folder"))).withColumn(
@@ -48,21 +52,26 @@ def source_catalog(file_catalog: DataFrame) -> DataFrame:
         & ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")
     )
     df = df.withColumn("readable", readable)
-    w_machine = Window.partitionBy("machine")
-    w_role = Window.partitionBy("machine", "role")
     weigh = F.col("readable") & (F.col("role") == "weighings")
-    latest_name = F.max(F.when(weigh, F.col("file_name"))).over(w_machine)
-    df = df.withColumn("latest", F.coalesce(weigh & (F.col("file_name") == latest_name), F.lit(False)))
+    required = [F.max(F.col("readable") & (F.col("role") == r)).alias(f"_has_{r}") for r in REQUIRED_ROLES]
+    per_machine = df.groupBy("machine").agg(F.max(F.when(weigh, F.col("file_name"))).alias("_latest"), *required)
+    folders = (
+        df.where(F.col("role").isNotNull()).groupBy("machine", "role", "folder").agg(F.lit(1).alias("_x"))
+        .groupBy("machine").agg(F.count(F.lit(1)).alias("_folders"), F.countDistinct("role").alias("_roles"))
+    )
+    facts = per_machine.join(folders, "machine", "left")
+    out = df.join(sized_broadcast(facts, max_broadcast_rows), "machine", "left")
     has_required = F.lit(True)
-    for role in REQUIRED_ROLES:
-        has_required = has_required & F.max(F.col("readable") & (F.col("role") == role)).over(w_machine)
-    folders = F.size(F.collect_set(F.when(F.col("role").isNotNull(), F.col("folder"))).over(w_role))
+    for r in REQUIRED_ROLES:
+        has_required = has_required & F.coalesce(F.col(f"_has_{r}"), F.lit(False))
+    ambiguous = F.coalesce(F.col("_folders") > F.col("_roles"), F.lit(False))
     checked = (
         F.when(~has_required, F.raise_error(F.concat(F.lit("machine lacks a protocol folder: "), F.col("machine"))))
-        .when(folders > 1, F.raise_error(F.concat(F.lit("ambiguous role folder for machine "), F.col("machine"))))
+        .when(ambiguous, F.raise_error(F.concat(F.lit("ambiguous role folder for machine "), F.col("machine"))))
         .otherwise(F.col("role"))
     )
-    return df.select("path", "machine", checked.alias("role"), "file_name", "length", "readable", "latest")
+    latest = F.coalesce(weigh & (F.col("file_name") == F.col("_latest")), F.lit(False))
+    return out.select("path", "machine", checked.alias("role"), "file_name", "length", "readable", latest.alias("latest"))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,27 @@ def test_line_numbers_of_a_large_file_split_over_tasks(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r["line_no"] == r["n_UL"] + 1 for r in rows)
+
+
+def test_catalog_roles_and_failures(spark):
+    from drytrace.sources.catalog import source_catalog
+
+    schema = "path string, machine string, folder string, length long, modified timestamp_ntz"
+    rows = [("m/protocoll_series/p.csv", "m", "protocoll_series", 1, None),
+            ("m/DataRecorder_old/x.CSV", "m", "DataRecorder_old", 1, None),
+            ("m/datarecorder/_tmp.csv", "m", "datarecorder", 1, None),
+            ("m/protocoll_dryness/a.csv", "m", "protocoll_dryness", 1, None),
+            ("m/protocoll_dryness/b.csv", "m", "protocoll_dryness", 1, None)]
+    got = {r["path"]: (r["role"], r["readable"], r["latest"]) for r in source_catalog(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"m/protocoll_series/p.csv": ("protocol", True, False),
+                   "m/DataRecorder_old/x.CSV": (None, False, False),
+                   "m/datarecorder/_tmp.csv": ("recorder", False, False),
+                   "m/protocoll_dryness/a.csv": ("weighings", True, False),
+                   "m/protocoll_dryness/b.csv": ("weighings", True, True)}
+    import pytest
+    no_protocol = [("n/datarecorder/a.csv", "n", "datarecorder", 1, None)]
+    with pytest.raises(Exception, match="lacks a protocol"):
+        source_catalog(spark.createDataFrame(no_protocol, schema)).collect()
+    twice = rows + [("m/Protocoll_Series/q.csv", "m", "Protocoll_Series", 1, None)]
+    with pytest.raises(Exception, match="ambiguous"):
+        source_catalog(spark.createDataFrame(twice, schema)).collect()
