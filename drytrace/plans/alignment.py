@@ -18,7 +18,9 @@ from drytrace.operators.intervals import (
     containing_run,
     parse_intervals,
 )
-from drytrace.plans.sheets import attach_dryness
+from drytrace.operators.lookup import attach_first_match
+from drytrace.plans.sheets import attach_dryness, label_lines, latest_sheet_lines
+from drytrace.session import sized_broadcast
 from drytrace.sources.tables import RECORDER_COLUMNS, SETTING_COLUMNS, Tables, require_columns
 
 IDENTITY = ("machine", "source_file", "line_no", "Timestamp")
@@ -92,10 +94,6 @@ def lookup_single_key(t: Tables, normalize_keys: bool = True, bin_seconds: int =
     With ``normalize_keys`` sheet keys such as ``'360 s'`` become 360; without
     it the raw sheet text must equal the decimal text of ``t_duration``.
     """
-    from drytrace.plans.sheets import label_lines, latest_sheet_lines
-    from drytrace.operators.lookup import attach_first_match
-    from drytrace.session import sized_broadcast
-
     impulse = sized_broadcast(t.machines.where(F.col("model") == "impulse").select("machine"))
     rows = _tagged_identity(t, bin_seconds).join(impulse, "machine", "left_semi")
     lines = label_lines(latest_sheet_lines(t.weighing_sheets), t.machines)
@@ -110,10 +108,6 @@ def lookup_single_key(t: Tables, normalize_keys: bool = True, bin_seconds: int =
 
 def lookup_composite_key(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """In-run readings of drum machines labelled by the pair ``(T_drying, n_UL)``."""
-    from drytrace.plans.sheets import label_lines, latest_sheet_lines
-    from drytrace.operators.lookup import attach_first_match
-    from drytrace.session import sized_broadcast
-
     drum = sized_broadcast(t.machines.where(F.col("model") == "drum").select("machine"))
     rows = _tagged_identity(t, bin_seconds).join(drum, "machine", "left_semi")
     lines = label_lines(latest_sheet_lines(t.weighing_sheets), t.machines)

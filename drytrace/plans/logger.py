@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from drytrace.functions.parsing import LOGGER_TIME_FORMAT, TICK_LABEL_FORMAT, decimal_comma, parse_day_first, sensor_name, time_bin
 from drytrace.operators.fill import fill_down
-from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, asof_end_filter, parse_intervals
+from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, asof_end_filter, containing_run, parse_intervals
 from drytrace.operators.ordinal import number_rows
 from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
@@ -158,8 +158,6 @@ def logger_serial_inventory(logger: DataFrame) -> DataFrame:
 def logger_protocol_filter(logger: DataFrame, logger_protocols: DataFrame,
                            bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Typed logger lines inside any logger-protocol interval of their machine."""
-    from drytrace.operators.intervals import containing_run
-
     typed = logger.select(
         "machine", "source_file", "line_no",
         parse_day_first("Time", LOGGER_TIME_FORMAT).alias("Time"),

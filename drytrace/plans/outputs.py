@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS
 from drytrace.plans.alignment import labelled_recorder_readings, recorder_run_readings
-from drytrace.plans.logger import logger_run_table
+from drytrace.plans.logger import logger_run_table, plot_series
 from drytrace.session import sized_broadcast
 from drytrace.sources.sinks import read_machine_csv, read_wide_csv, write_machine_csv, write_wide_csv
 from drytrace.sources.tables import REQUIRED_COLUMNS, Tables, require_columns
@@ -127,8 +127,6 @@ def read_labelled_table(t: Tables, table_path: str) -> DataFrame:
 def logger_plot_series(t: Tables, path: str, machines: Sequence[str] | None = None,
                        bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Chart table of the wide logger output: written per machine, read back strictly, numbered gap-free."""
-    from drytrace.plans.logger import plot_series
-
     wide = logger_run_table(t.logger_readings, t.run_protocols, bin_seconds)
     if machines is not None:
         wide = wide.where(F.col("machine").isin(list(machines)))
