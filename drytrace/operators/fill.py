@@ -17,15 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 DEFAULT_CHUNK_LINES = 100_000
 
 
 def fill_down(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("source_file",),
               order: Sequence[str] | str = "line_no", chunk: Column | None = None,
-              chunk_lines: int = DEFAULT_CHUNK_LINES,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Replace nulls in ``columns`` by the last non-null value at or above, per ``by`` group.
 
     ``order`` gives the row order (ascending); ``chunk`` must be a column that
@@ -50,7 +48,9 @@ def fill_down(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("sourc
     carry = summary.select(
         *by, "_chunk", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns]
     )
-    joined = local.join(sized_broadcast(carry, max_broadcast_rows), [*by, "_chunk"], "left")
+    # The carry table is derived from the data; ``local`` is already partitioned on the
+    # join keys by its window, so only the small carry table moves (or AQE broadcasts it).
+    joined = local.join(carry, [*by, "_chunk"], "left")
     for c in columns:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_loc_{c}"), F.col(f"_carry_{c}")))
     return joined.select(*df.columns)

@@ -16,14 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 EXPAND_CHUNK = 100_000
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], bucket: Column,
-                name: str = "x", with_total: bool = False,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                name: str = "x", with_total: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``by`` group in ``order``.
 
     ``bucket`` must be a column that never decreases along ``order`` within a
@@ -42,7 +40,9 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     inside = Window.partitionBy(*by, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     within = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
-    placed = within.join(sized_broadcast(offsets, max_broadcast_rows), [*by, "_bucket"]).withColumn(
+    # Offsets come from the data itself; ``within`` is already partitioned on the join
+    # keys by its window, so only the small offsets table moves (or is broadcast by AQE).
+    placed = within.join(offsets, [*by, "_bucket"]).withColumn(
         "_first", F.col("_offset") + F.col("_before")
     )
     keep = [*cols, "_n"] if with_total else cols

@@ -19,7 +19,6 @@ from drytrace.functions.parsing import LOGGER_TIME_FORMAT, TICK_LABEL_FORMAT, de
 from drytrace.operators.fill import fill_down
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, asof_end_filter, containing_run, parse_intervals
 from drytrace.operators.ordinal import number_rows
-from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 ON_DUPLICATE = ("first", "error")
 DAY_SECONDS = 86_400
@@ -79,21 +78,20 @@ def machine_sensors(lines: DataFrame) -> DataFrame:
     )
 
 
-def _widen(cells: DataFrame, sensors: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _widen(cells: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per (machine, Time): ``sensor_values`` maps every machine sensor to its value or null."""
     wide = cells.groupBy("machine", "Time").agg(
         F.map_from_entries(F.collect_list(F.struct("sensor", "value"))).alias("_m")
     )
-    wide = wide.join(sized_broadcast(sensors, max_broadcast_rows), "machine", "left")
+    wide = wide.join(sensors, "machine", "left")
     values = F.transform("sensors", lambda s: F.try_element_at(F.col("_m"), s))
     return wide.select("machine", "Time", F.map_from_arrays("sensors", values).alias("sensor_values"))
 
 
-def pivot_sensors(logger: DataFrame, on_duplicate: str = "first",
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def pivot_sensors(logger: DataFrame, on_duplicate: str = "first") -> DataFrame:
     """Long logger lines to one row per machine and time with a value per sensor, before any run filter."""
     lines = logger_lines(logger)
-    return _widen(logger_cells(lines, on_duplicate), machine_sensors(lines), max_broadcast_rows)
+    return _widen(logger_cells(lines, on_duplicate), machine_sensors(lines))
 
 
 def in_run_cells(logger: DataFrame, run_protocols: DataFrame, attach: bool = False,
@@ -104,8 +102,7 @@ def in_run_cells(logger: DataFrame, run_protocols: DataFrame, attach: bool = Fal
 
 
 def logger_run_table(logger: DataFrame, run_protocols: DataFrame,
-                     bin_seconds: int = DEFAULT_BIN_SECONDS,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Wide logger table kept only at times inside the latest-started run.
 
     The run test is per (machine, Time), so cells are filtered before they are
@@ -113,7 +110,7 @@ def logger_run_table(logger: DataFrame, run_protocols: DataFrame,
     """
     lines = logger_lines(logger)
     cells = asof_end_filter(logger_cells(lines), parse_intervals(run_protocols), time="Time", bin_seconds=bin_seconds)
-    return _widen(cells, machine_sensors(lines), max_broadcast_rows)
+    return _widen(cells, machine_sensors(lines))
 
 
 def logger_run_sensor_stats(logger: DataFrame, run_protocols: DataFrame,
@@ -187,8 +184,7 @@ def plot_series(wide: DataFrame, machines: Sequence[str] | None = None, ticks: i
     return labelled.join(wide, ["machine", "Time"]).select("machine", "x", "Time", "sensor_values", "tick_label")
 
 
-def recorder_logger_asof(readings: DataFrame, logger: DataFrame,
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def recorder_logger_asof(readings: DataFrame, logger: DataFrame) -> DataFrame:
     """For each reading and each logger sensor of its machine, the latest cell at or before it.
 
     Both sides can be large, so instead of a join the readings (one row per
@@ -199,9 +195,7 @@ def recorder_logger_asof(readings: DataFrame, logger: DataFrame,
     """
     lines = logger_lines(logger)
     sensors = machine_sensors(lines).select("machine", F.explode("sensors").alias("sensor"))
-    expanded = readings.select("machine", "source_file", "line_no", "Timestamp").join(
-        sized_broadcast(sensors, max_broadcast_rows), "machine"
-    )
+    expanded = readings.select("machine", "source_file", "line_no", "Timestamp").join(sensors, "machine")
     cells = logger_cells(lines).where(F.col("value").isNotNull())
     left = expanded.select(
         "machine", "sensor", F.col("Timestamp").alias("_t"), F.lit(1).alias("_kind"), "source_file", "line_no",
@@ -214,7 +208,7 @@ def recorder_logger_asof(readings: DataFrame, logger: DataFrame,
     )
     both = left.unionByName(right)
     filled = fill_down(both, ["_cell"], by=("machine", "sensor"), order=("_t", "_kind"),
-                       chunk=time_bin("_t", DAY_SECONDS), max_broadcast_rows=max_broadcast_rows)
+                       chunk=time_bin("_t", DAY_SECONDS))
     return filled.where(F.col("_kind") == 1).select(
         "machine", "source_file", "line_no", "Timestamp", "sensor",
         F.col("_cell.Time").alias("logger_time"), F.col("_cell.value").alias("temperature"),

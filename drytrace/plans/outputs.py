@@ -99,7 +99,7 @@ def merge_labelled_files(t: Tables, table_path: str, changed_files: DataFrame,
     are rewritten, so rows of other files stay untouched.  Running the merge
     again gives the same table.
     """
-    recomputed = labelled_recorder_readings(t, bin_seconds).join(sized_broadcast(changed_files), "source_file", "left_semi")
+    recomputed = labelled_recorder_readings(t, bin_seconds).join(changed_files, "source_file", "left_semi")
     (
         recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file").parquet(table_path)

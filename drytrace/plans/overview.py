@@ -36,7 +36,7 @@ def _labelled_by_setting(t: Tables, bin_seconds: int) -> DataFrame:
 def _coverage(t: Tables, bin_seconds: int) -> DataFrame:
     runs = valid_intervals(runs_of(t)).groupBy(*SETTING_KEY).agg(F.count(F.lit(1)).alias("runs"))
     labels = attach_dryness(runs.select(*SETTING_KEY), t.weighing_sheets, t.machines)
-    out = _null_safe_join(runs, sized_broadcast(_labelled_by_setting(t, bin_seconds)), SETTING_KEY)
+    out = _null_safe_join(runs, _labelled_by_setting(t, bin_seconds), SETTING_KEY)
     return _null_safe_join(out, labels, SETTING_KEY)
 
 
@@ -81,7 +81,7 @@ def machine_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataF
     sheet = latest_sheet_files(t.weighing_sheets)
     out = t.machines.select("machine", "model")
     for part in (runs, readings, labelled, sensors, sheet):
-        out = out.join(sized_broadcast(part), "machine", "left")
+        out = out.join(part, "machine", "left")
     counts = ("runs", "readings", "in_runs", "labelled", "sensors")
     return out.select(
         "machine", "model", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "sheet_file"

@@ -19,6 +19,12 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     The check runs a bounded job (``limit(max_rows + 1).count()``) on the small
     side only, so it never touches the large table.  Beyond the bound the
     DataFrame is returned unchanged and Spark plans a shuffle join instead.
+
+    Use it for sides computed from the small inputs (runs, sheets, machines).
+    Small tables derived from the large inputs (per-bucket counts, carries)
+    are joined without a hint instead: counting them would run the large
+    pipeline twice, and adaptive execution already switches such a join to a
+    broadcast from the materialised side's actual size.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

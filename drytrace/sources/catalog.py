@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
-
 # Role of each input folder name (lower-case), as laid out under a machine folder.
 FOLDER_ROLES = {
     "datarecorder": "recorder",
@@ -35,7 +33,7 @@ def _role(folder):
     return out
 
 
-def source_catalog(file_catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def source_catalog(file_catalog: DataFrame) -> DataFrame:
     """Every catalogued file with its role, file name, readability and whether it is the sheet in use.
 
     The job fails when a machine has no readable file of a required role, or
@@ -60,7 +58,7 @@ def source_catalog(file_catalog: DataFrame, max_broadcast_rows: int = DEFAULT_BR
         .groupBy("machine").agg(F.count(F.lit(1)).alias("_folders"), F.countDistinct("role").alias("_roles"))
     )
     facts = per_machine.join(folders, "machine", "left")
-    out = df.join(sized_broadcast(facts, max_broadcast_rows), "machine", "left")
+    out = df.join(facts, "machine", "left")
     has_required = F.lit(True)
     for r in REQUIRED_ROLES:
         has_required = has_required & F.coalesce(F.col(f"_has_{r}"), F.lit(False))

@@ -23,8 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from drytrace.session import sized_broadcast
-
 MAX_FIELDS = 64
 LAB_ENCODING = "ISO-8859-1"
 
@@ -73,7 +71,7 @@ def _numbered(raw: DataFrame) -> DataFrame:
     sizes = raw.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return local.join(sized_broadcast(offsets), ["source_file", "_block"]).withColumn(
+    return local.join(offsets, ["source_file", "_block"]).withColumn(
         "line_no", (F.col("_offset") + F.col("_i")).cast("long")
     ).drop("_offset", "_i", "_block", "_seq")
 
@@ -81,7 +79,7 @@ def _numbered(raw: DataFrame) -> DataFrame:
 def _by_header(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Data lines with each requested column taken from the position its file's header names."""
     headers = lines.where(F.col("line_no") == 1).select("source_file", F.col("_f").alias("_names"))
-    data = lines.where(F.col("line_no") > 1).join(sized_broadcast(headers), "source_file")
+    data = lines.where(F.col("line_no") > 1).join(headers, "source_file")
     out = [F.col("source_file"), F.col("line_no")]
     for name, kind in columns.items():
         pos = F.array_position(F.transform("_names", lambda n: F.trim(n)), name)

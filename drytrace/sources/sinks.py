@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drytrace.functions.parsing import RESULT_TIME_FORMAT
-from drytrace.session import sized_broadcast
 
 
 def write_machine_csv(df: DataFrame, path: str, partition: str = "machine",
@@ -112,7 +111,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         "_file", F.slice(fields, 2, 1 << 20).alias("_names")
     )
     data = raw.where(~(F.col("value").startswith("Time,") | (F.col("value") == "Time")))
-    joined = data.join(sized_broadcast(headers), "_file")
+    joined = data.join(headers, "_file")
     vals = F.slice(fields, 2, 1 << 20)
     time_text = fields[0]
     parsed_time = F.coalesce(
