@@ -35,8 +35,13 @@ def latest_sheet_files(sheets: DataFrame) -> DataFrame:
 
 
 def latest_sheet_lines(sheets: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The lines of each machine's latest sheet file; older files give no rows."""
-    latest = sized_broadcast(latest_sheet_files(sheets), max_broadcast_rows)
+    """The lines of each machine's latest sheet file; older files give no rows.
+
+    Sheets are lab input (blocks of lines per setting), so this join of two
+    small tables is left to Spark's planner; ``max_broadcast_rows`` is kept for
+    callers that join the result against large tables.
+    """
+    latest = latest_sheet_files(sheets)
     return sheets.join(latest, (sheets["machine"] == latest["machine"]) & (sheets["source_file"] == latest["sheet_file"]),
                        "left_semi")
 
@@ -68,8 +73,7 @@ def label_lines(sheet_lines: DataFrame, machines: DataFrame,
     (stored ``m_diff_mean``), and the join keys ``_k1, _k2`` of the machine's
     key kind.
     """
-    kinds = sized_broadcast(machine_key_kinds(machines), max_broadcast_rows)
-    df = sheet_lines.join(kinds, "machine", "left")
+    df = sheet_lines.join(machine_key_kinds(machines), "machine", "left")
     complete = F.col("n_set").isNotNull()
     for c in MASS_COLUMNS:
         complete = complete & blank_to_null(c).isNotNull()
