@@ -90,8 +90,14 @@ def normalise_status(c: Column | str) -> Column:
 def time_bin(c: Column | str, bin_seconds: int) -> Column:
     """Integer bin of a ``timestamp_ntz``: whole ``bin_seconds`` since a fixed origin.
 
-    Bins are monotone in time, so a closed interval touches a contiguous range
-    of bins and a point lies in exactly one.
+    Computed from the wall-clock fields (days since the origin date, hour,
+    minute, second), so no session time zone is involved and bins are
+    monotone in time: a closed interval touches a contiguous range of bins and
+    a point lies in exactly one.
     """
-    secs = F.timestamp_diff("SECOND", F.lit(BIN_ORIGIN).cast("timestamp_ntz"), _col(c))
+    t = _col(c)
+    secs = (
+        F.datediff(F.to_date(t), F.lit(BIN_ORIGIN[:10]).cast("date")).cast("long") * 86400
+        + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    )
     return F.floor(secs / F.lit(bin_seconds)).cast("long")

@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS
 from drytrace.plans.alignment import labelled_recorder_readings, recorder_run_readings
-from drytrace.plans.logger import logger_run_table, plot_series
+from drytrace.plans.logger import logger_ingest, logger_run_table, plot_series
+from drytrace.plans.reports import recorder_ingest
 from drytrace.session import sized_broadcast
-from drytrace.sources.sinks import read_machine_csv, read_wide_csv, write_machine_csv, write_wide_csv
+from drytrace.sources.sinks import read_machine_csv, read_wide_csv, write_machine_csv, write_machine_table, write_wide_csv
 from drytrace.sources.tables import REQUIRED_COLUMNS, Tables, require_columns
 
 OUTPUTS = ("recorder_runs", "logger_runs", "labelled")
@@ -132,3 +133,14 @@ def logger_plot_series(t: Tables, path: str, machines: Sequence[str] | None = No
         wide = wide.where(F.col("machine").isin(list(machines)))
     write_wide_csv(wide, path)
     return plot_series(read_wide_csv(t.spark, path))
+
+
+def write_ingest_tables(t: Tables, root: str) -> None:
+    """Store the typed long tables: recorder lines with their time position and logger lines.
+
+    Both are Parquet partitioned by machine under ``root`` (``recorder``,
+    ``logger``); rewriting replaces only the machines present in the data.
+    """
+    base = root.rstrip("/")
+    write_machine_table(recorder_ingest(t), f"{base}/recorder")
+    write_machine_table(logger_ingest(t.logger_readings), f"{base}/logger")

@@ -39,6 +39,11 @@ def write_machine_csv(df: DataFrame, path: str, partition: str = "machine",
     )
 
 
+def write_machine_table(df: DataFrame, path: str, partition: str = "machine") -> None:
+    """Write ``df`` as a Parquet table partitioned by machine, replacing only the machines written."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 def read_machine_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a per-machine CSV result back with ``schema``, failing on any malformed line."""
     return (

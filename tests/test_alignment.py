@@ -110,3 +110,17 @@ def test_long_run_over_many_bins_tags_once(spark):
     t = tables(spark, runs=runs, recorder=recorder_rows("m", ["2025-03-02 10:01:00", "2025-03-02 13:00:00"]))
     rows = alignment.interval_tag(t, bin_seconds=600).orderBy("Timestamp").collect()
     assert [r["run_line_no"] for r in rows] == [3, 2]
+
+
+def test_time_bins_ignore_the_session_time_zone(spark):
+    from drytrace.functions.parsing import time_bin
+
+    df = spark.createDataFrame([("2025-03-30 01:59:59",), ("2025-03-30 02:30:00",), ("2025-03-30 03:10:00",)],
+                               "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        bins = [r[0] for r in df.select(time_bin("t", 3600)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert bins == sorted(bins) and bins[1] - bins[0] == 1 and bins[2] - bins[1] == 1

@@ -85,3 +85,14 @@ def test_virtual_sensor_beats_constant_on_held_out_readings(spark, medium_dir):
     mae = np.mean(np.abs(held.logger_temp - held.virtual_temp))
     base = np.mean(np.abs(held.logger_temp - train.logger_temp.mean()))
     assert mae < base
+
+
+def test_ingest_tables_partitioned_by_machine(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    root = os.path.join(scratch, "ingest")
+    outputs.write_ingest_tables(t, root)
+    machines = {r[0] for r in t.recorder_readings.select("machine").distinct().collect()}
+    assert {d.split("=", 1)[1] for d in os.listdir(os.path.join(root, "recorder")) if d.startswith("machine=")} == machines
+    back = spark.read.parquet(os.path.join(root, "recorder"))
+    assert back.count() == t.recorder_readings.count()
+    assert back.groupBy("machine").agg(F.max("pos") + 1 == F.count(F.lit(1))).where("NOT `((max(pos) + 1) = count(1))`").count() == 0
