@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension-like side may have before it is broadcast.
+# Largest number of rows a dimension-like side may have before it is broadcast
+# (run-bin rows are a few hundred bytes, so this keeps a broadcast near 100 MB).
 # Run bins, label tables and per-machine summaries stay far below this; when a
 # side is larger the join falls back to a shuffle (sort-merge) join on its keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -98,3 +98,25 @@ def test_numbering_expands_many_copies_in_chunks(spark, monkeypatch):
     xs = sorted((r["x"], r["line_no"]) for r in out)
     assert [x for x, _ in xs] == list(range(15))
     assert [ln for _, ln in xs] == [2] + [1] * 10 + [3] * 4
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(run, max_size=8), st.lists(reading, max_size=25))
+def test_shuffle_join_path_matches_brute_force(spark, runs, readings):
+    """With broadcasts ruled out the same operators run as sort-merge joins on (machine, bin)."""
+    runs_py, rdf, pts, pdf = _frames(spark, runs, readings)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = containing_run(pdf, rdf, bin_seconds=900, max_broadcast_rows=-1)
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        tag = {r["k"]: r["_run"]["run_line_no"] for r in tagged.collect()}
+        asof = {r["k"]: (r["_run"]["run_line_no"] if r["_run"] else None)
+                for r in asof_run(pdf, rdf, bin_seconds=900, max_broadcast_rows=-1).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert tag == {k: h[2] for m, k, t in pts if (h := _containing(runs_py, m, t))}
+    assert asof == {k: ((h[2]) if (h := _asof(runs_py, m, t)) else None) for m, k, t in pts}
