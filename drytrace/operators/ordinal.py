@@ -6,7 +6,7 @@ one task.  Here rows are first collapsed into distinct rows with a copy count
 task), then split into ordered buckets (for readings: hour bins of the time).
 Each bucket is numbered on its own and shifted by the total of the buckets
 before it, taken from a small per-bucket count table.  Copies get consecutive
-numbers; rows with very many copies are expanded in chunks spread over tasks.
+numbers; rows with very many copies are expanded in chunks.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_bucket", bucket)
-    totals = distinct.groupBy(*by, "_bucket").agg(F.sum("_copies").alias("_in_bucket"))
+    # One exchange on (by, bucket) feeds both the in-bucket window and the bucket totals.
+    clustered = distinct.repartition(*by, "_bucket")
+    totals = clustered.groupBy(*by, "_bucket").agg(F.sum("_copies").alias("_in_bucket"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)))
     if with_total:
@@ -39,27 +41,19 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     offsets = offsets.drop("_in_bucket")
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     inside = Window.partitionBy(*by, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    within = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
+    within = clustered.withColumn("_before", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
     # Offsets come from the data itself; ``within`` is already partitioned on the join
-    # keys by its window, so only the small offsets table moves (or is broadcast by AQE).
-    placed = within.join(offsets, [*by, "_bucket"]).withColumn(
-        "_first", F.col("_offset") + F.col("_before")
-    )
+    # keys, so only the small offsets table moves (or is broadcast by AQE).
+    placed = within.join(offsets, [*by, "_bucket"]).withColumn("_first", F.col("_offset") + F.col("_before"))
     keep = [*cols, "_n"] if with_total else cols
-
-    few = placed.where(F.col("_copies") <= EXPAND_CHUNK).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
+    # Copies are expanded in chunks of EXPAND_CHUNK positions: the collapsed row travelled
+    # through the shuffles and sorts as one row, and its expansion streams out chunk by chunk.
+    chunks = placed.withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / EXPAND_CHUNK).cast("long")))
     )
-    many = (
-        placed.where(F.col("_copies") > EXPAND_CHUNK)
-        .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / EXPAND_CHUNK).cast("long"))))
-        .repartition("_c")
-        .withColumn(
-            "_k",
-            F.explode(F.sequence(F.col("_c") * EXPAND_CHUNK,
-                                 F.least(F.col("_copies"), (F.col("_c") + 1) * EXPAND_CHUNK) - 1)),
-        )
-        .drop("_c")
+    expanded = chunks.withColumn(
+        "_k",
+        F.explode(F.sequence(F.col("_c") * EXPAND_CHUNK,
+                             F.least(F.col("_copies"), (F.col("_c") + 1) * EXPAND_CHUNK) - 1)),
     )
-    out = few.unionByName(many)
-    return out.select(*keep, (F.col("_first") + F.col("_k")).cast("long").alias(name))
+    return expanded.select(*keep, (F.col("_first") + F.col("_k")).cast("long").alias(name))
