@@ -72,3 +72,18 @@ def test_catalog_roles_and_failures(spark):
     twice = rows + [("m/Protocoll_Series/q.csv", "m", "Protocoll_Series", 1, None)]
     with pytest.raises(Exception, match="ambiguous"):
         source_catalog(spark.createDataFrame(twice, schema)).collect()
+
+
+def test_list_files_builds_catalog_rows(spark, scratch):
+    from drytrace.sources.catalog import list_files, source_catalog
+
+    _write(scratch, "m/protocoll_series/p.csv", "start_time;end_time\n")
+    _write(scratch, "m/protocoll_dryness/s1.csv", "n_UL\n")
+    _write(scratch, "m/DataRecorder_old/old.CSV", "x\n")
+    listed = list_files(spark, scratch)
+    rows = {r["path"]: (r["machine"], r["folder"], r["length"]) for r in listed.collect()}
+    assert rows == {"m/protocoll_series/p.csv": ("m", "protocoll_series", 20),
+                    "m/protocoll_dryness/s1.csv": ("m", "protocoll_dryness", 5),
+                    "m/DataRecorder_old/old.CSV": ("m", "DataRecorder_old", 2)}
+    roles = {r["path"]: r["role"] for r in source_catalog(listed).collect()}
+    assert roles["m/protocoll_dryness/s1.csv"] == "weighings" and roles["m/DataRecorder_old/old.CSV"] is None
