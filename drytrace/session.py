@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Raises when neither the session setting nor the SparkContext's checkpoint
-    directory is set: jobs that cut lineage or keep streaming state need a
-    folder every executor can reach.
+    Jobs that cut lineage, write results or keep streaming state need a folder
+    every executor can reach, so on a cluster the setting is required.  Only a
+    local session (``local[...]`` master, one machine) without the setting gets
+    a fresh folder of its own, recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="drytrace-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
