@@ -26,6 +26,10 @@ from drytrace.functions.parsing import parse_day_first, time_bin
 from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 DEFAULT_BIN_SECONDS = 3600
+# As-of ranges run from one start to the next and may span idle weeks, so they use
+# day bins: the table then grows with days rather than hours, and a day's array
+# still holds only that day's runs.
+DEFAULT_ASOF_BIN_SECONDS = 86_400
 
 # Fields of the run struct attached to readings; the first three decide the winner.
 RUN_KEY_FIELDS = ("start_time", "run_source_file", "run_line_no")
@@ -123,7 +127,7 @@ def asof_ranges(runs: DataFrame, by: Sequence[str] = ("machine",)) -> DataFrame:
 
 def asof_run(readings: DataFrame, runs: DataFrame, time: str = "Timestamp",
              by: Sequence[str] = ("machine",), payload: Sequence[str] = (),
-             bin_seconds: int = DEFAULT_BIN_SECONDS,
+             bin_seconds: int = DEFAULT_ASOF_BIN_SECONDS,
              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Backward as-of left join: attach ``_run``, the run with the greatest start <= ``time``.
 

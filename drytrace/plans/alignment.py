@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drytrace.operators.intervals import (
+    DEFAULT_ASOF_BIN_SECONDS,
     DEFAULT_BIN_SECONDS,
     asof_end_filter,
     asof_run,
@@ -51,7 +52,7 @@ def interval_tag(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame
     return tagged.select(*IDENTITY, *_run_fields())
 
 
-def asof_join(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+def asof_join(t: Tables, bin_seconds: int = DEFAULT_ASOF_BIN_SECONDS) -> DataFrame:
     """Every reading with the run that started last at or before it (all null when none)."""
     rec = t.recorder_readings.select(*IDENTITY)
     return asof_run(rec, runs_of(t), payload=SETTING_COLUMNS, bin_seconds=bin_seconds).select(

@@ -161,7 +161,7 @@ def asof_vs_interval_mismatch(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS)
     runs = runs_of(t)
     rec = t.recorder_readings.select(*IDENTITY)
     covered = containing_run(rec, runs, count_covering=True, bin_seconds=bin_seconds).drop("_run")
-    with_asof = asof_run(covered, runs, bin_seconds=bin_seconds)
+    with_asof = asof_run(covered, runs)
     a = F.col("_run")
     kept_by_asof = a.isNotNull() & a["end_time"].isNotNull() & (F.col("Timestamp") <= a["end_time"])
     return with_asof.where(~F.coalesce(kept_by_asof, F.lit(False))).select(
