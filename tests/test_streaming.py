@@ -31,8 +31,7 @@ def test_tagging_stream_restarts_exactly(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     rec = t.recorder_readings.withColumn("_r", F.unix_micros(F.col("received_at").cast("timestamp")))
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
-    for k in _deliver(rec.drop("_r").withColumn("_r", F.unix_micros(F.col("received_at").cast("timestamp"))),
-                      src, 4, "_r"):
+    for k in _deliver(rec, src, 4, "_r"):
         if k in (1, 3):
             stream = spark.readStream.schema(rec.schema).option("maxFilesPerTrigger", 1).parquet(src).drop("_r")
             recorder_stream.append_to_table(recorder_stream.tag_stream(stream, t.run_protocols), out, ckpt).awaitTermination()
@@ -61,3 +60,14 @@ def test_logger_fill_carries_serial_across_batches(spark, small_dir, scratch):
             stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
             recorder_stream.append_to_table(logger_stream.fill_logger_stream(stream), out, ckpt).awaitTermination()
     assert_same(rows_of(spark.read.parquet(out)), rows_of(logger.logger_ingest(lines)), "logger fill")
+
+
+def test_labelled_stream_equals_batch_labels(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    rec = t.recorder_readings.withColumn("_r", F.unix_micros(F.col("received_at").cast("timestamp")))
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    for k in _deliver(rec, src, 2, "_r"):
+        stream = spark.readStream.schema(rec.schema).option("maxFilesPerTrigger", 1).parquet(src).drop("_r")
+        labelled = recorder_stream.label_stream(stream, t.run_protocols, t.weighing_sheets, t.machines)
+        recorder_stream.append_to_table(labelled, out, ckpt).awaitTermination()
+    assert_same(rows_of(spark.read.parquet(out)), rows_of(alignment.labelled_recorder_readings(t)), "labelled stream")
