@@ -23,7 +23,8 @@ def _deliver(df, folder: str, pieces: int, column: str):
         part = df.where((F.col(column) > lo + width * k) if k else (F.col(column) <= upper))
         part = part.where(F.col(column) <= upper) if k < pieces - 1 else part.where(F.col(column) > lo + width * k)
         part.coalesce(1).write.mode("append").parquet(folder)
-        time.sleep(0.05)
+        # The file source takes files oldest first; keep modification times strictly increasing.
+        time.sleep(1.05)
         yield k
 
 
