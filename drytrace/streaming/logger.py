@@ -24,7 +24,10 @@ STATE_SCHEMA = "serial string, line_no long"
 
 def _fill_file(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fill one file's lines of this micro-batch, starting from the serial carried in ``state``."""
-    lines = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values("line_no", kind="stable")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    lines = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values("line_no", kind="stable")
     carried = state.get[0] if state.exists else None
     serial = lines["Serial_Number"].ffill()
     if carried is not None:
