@@ -87,3 +87,12 @@ def test_list_files_builds_catalog_rows(spark, scratch):
                     "m/DataRecorder_old/old.CSV": ("m", "DataRecorder_old", 2)}
     roles = {r["path"]: r["role"] for r in source_catalog(listed).collect()}
     assert roles["m/protocoll_dryness/s1.csv"] == "weighings" and roles["m/DataRecorder_old/old.CSV"] is None
+
+
+def test_command_line_writes_a_job_result(spark, small_dir, scratch):
+    from drytrace.__main__ import JOB_NAMES, main
+
+    assert "labelled_recorder_readings" in JOB_NAMES and "Tables" not in JOB_NAMES
+    out = os.path.join(scratch, "cli")
+    main(["dryness_label_table", small_dir, out, "--format", "csv"])
+    assert any(d.startswith("machine=") for d in os.listdir(out))
