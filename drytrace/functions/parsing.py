@@ -101,3 +101,31 @@ def time_bin(c: Column | str, bin_seconds: int) -> Column:
         + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
     )
     return F.floor(secs / F.lit(bin_seconds)).cast("long")
+
+
+def wall_micros(c: Column | str) -> Column:
+    """Microseconds of a ``timestamp_ntz`` since the bin origin, from its wall-clock fields.
+
+    Differences of these values are plain wall-clock durations: no session
+    time zone (and so no daylight-saving shift) enters them.
+    """
+    t = _col(c)
+    days = F.datediff(F.to_date(t), F.lit(BIN_ORIGIN[:10]).cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)  # seconds with their fraction
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    return wall_micros(end) - wall_micros(start)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole wall-clock seconds from ``start`` to ``end``, truncated toward zero."""
+    return (micros_between(start, end) / F.lit(1_000_000)).cast("long")
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Whole wall-clock minutes from ``start`` to ``end``, truncated toward zero."""
+    return (micros_between(start, end) / F.lit(60_000_000)).cast("long")

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drytrace.functions.parsing import normalise_status
+from drytrace.functions.parsing import normalise_status, seconds_between
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, containing_run
 from drytrace.plans.alignment import runs_of
 from drytrace.plans.infrared import ir_block_mean
@@ -183,7 +183,7 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
         "machine", "source_file", "line_no", "Timestamp", *RECORDER_CHANNELS
     )
     asof = recorder_logger_asof(rec, t.logger_readings)
-    near = F.timestamp_diff("SECOND", F.col("logger_time"), F.col("Timestamp")) <= LOGGER_MATCH_SECONDS
+    near = seconds_between("logger_time", "Timestamp") <= LOGGER_MATCH_SECONDS
     observed = asof.where(near).groupBy("machine", "source_file", "line_no", "Timestamp").agg(
         F.avg("temperature").alias("logger_temp")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drytrace.functions.parsing import minutes_between
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, overlapping_pairs, parse_intervals, valid_intervals
 from drytrace.session import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from drytrace.sources.tables import SETTING_COLUMNS
@@ -94,5 +95,5 @@ def protocol_validation(run_protocols: DataFrame, machines: DataFrame,
         F.coalesce(F.col("_nested"), F.lit(False)).alias("nested"),
         F.coalesce(F.col("_same") > 1, F.lit(False)).alias("same_start"),
         (~blank & missing).alias("missing_setting"),
-        F.timestamp_diff("MINUTE", s, e).alias("minutes"),
+        minutes_between(s, e).alias("minutes"),
     )

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drytrace.functions.parsing import TICK_LABEL_FORMAT, normalise_status, time_bin
+from drytrace.functions.parsing import (
+    TICK_LABEL_FORMAT,
+    micros_between,
+    normalise_status,
+    seconds_between,
+    time_bin,
+)
 from drytrace.operators.intervals import (
     DEFAULT_BIN_SECONDS,
     asof_run,
@@ -146,7 +152,7 @@ def duplicate_readings_report(t: Tables) -> DataFrame:
 def late_arrivals_report(t: Tables, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """Per machine: rows, rows that reached the store more than ``lateness`` after measuring, and delays."""
     rec = t.recorder_readings
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("Timestamp"), F.col("received_at"))
+    delay_us = micros_between("Timestamp", "received_at")
     late = F.col("Timestamp").isNotNull() & (delay_us > F.lit(lateness_seconds * 1_000_000))
     return rec.groupBy("machine").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -225,7 +231,7 @@ def recorder_sampling_gaps(t: Tables, gap_seconds: int = 60) -> DataFrame:
     )
     per_time = rec.groupBy("machine", "day", "Timestamp").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("machine", "day").orderBy("Timestamp")
-    gap = F.timestamp_diff("SECOND", F.lag("Timestamp").over(w), F.col("Timestamp"))
+    gap = seconds_between(F.lag("Timestamp").over(w), F.col("Timestamp"))
     gaps = per_time.withColumn("_gap", gap)
     return gaps.groupBy("machine", "day").agg(
         F.sum("_n").cast("long").alias("readings"),
@@ -250,8 +256,8 @@ def run_coverage_check(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> Dat
     )
     runs = valid_intervals(runs_of(t)).select(*RUN_ID, "start_time", "end_time")
     out = runs.join(spans, list(RUN_ID), "left")
-    protocol = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
-    covered = F.timestamp_diff("SECOND", F.col("first_reading"), F.col("last_reading"))
+    protocol = seconds_between("start_time", "end_time")
+    covered = seconds_between("first_reading", "last_reading")
     return out.select(
         *RUN_ID, "start_time", "end_time", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         "first_reading", "last_reading", (protocol / 60).cast("long").alias("protocol_minutes"),

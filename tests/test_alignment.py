@@ -124,3 +124,18 @@ def test_time_bins_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert bins == sorted(bins) and bins[1] - bins[0] == 1 and bins[2] - bins[1] == 1
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from drytrace.functions.parsing import micros_between, minutes_between
+
+    # 26 October 2025 03:00 summer time became 02:00 winter time in Berlin.
+    df = spark.createDataFrame([("2025-10-26 01:30:00.250000", "2025-10-26 03:30:00")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        us, mins, back = df.select(micros_between("a", "b"), minutes_between("a", "b"), minutes_between("b", "a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (us, mins, back) == (7_199_750_000, 119, -119)
