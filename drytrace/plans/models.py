@@ -19,7 +19,7 @@ from drytrace.plans.alignment import runs_of
 from drytrace.plans.infrared import ir_block_mean
 from drytrace.plans.logger import logger_cells, logger_lines, recorder_logger_asof
 from drytrace.plans.sheets import attach_dryness
-from drytrace.session import sized_broadcast
+from drytrace.session import cut_lineage, sized_broadcast
 from drytrace.sources.tables import RECORDER_CHANNELS, SETTING_COLUMNS, Tables
 
 RUN_ID = ("machine", "run_source_file", "run_line_no")
@@ -137,6 +137,9 @@ def sensor_fusion_dryness(t: Tables, split: str = DEFAULT_SPLIT, bin_seconds: in
         ir, (base["machine"] == ir["machine"]) & base["n_UL"].eqNullSafe(ir["n_UL"])
         & base["T_drying"].eqNullSafe(ir["T_drying"]) & base["t_duration"].eqNullSafe(ir["t_duration"]), "left"
     ).select(base["*"], ir["ir_temp"])
+    # One row per run, reused by three fits and their scoring: materialise it once in
+    # the shared checkpoint folder instead of recomputing it from the readings each time.
+    base = cut_lineage(base)
     train = base.where(F.col("dryness").isNotNull() & (F.col("start_time") < F.lit(split).cast("timestamp_ntz")))
     sources = {
         "recorder_estimate": feature_columns(feats),
