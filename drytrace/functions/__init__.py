@@ -9,10 +9,14 @@ from drytrace.functions.parsing import (
     decimal_comma,
     decimal_comma_exact,
     leading_digits,
+    micros_between,
+    minutes_between,
     normalise_status,
     parse_day_first,
+    seconds_between,
     sensor_name,
     time_bin,
+    wall_micros,
 )
 
 __all__ = [
@@ -24,8 +28,12 @@ __all__ = [
     "decimal_comma",
     "decimal_comma_exact",
     "leading_digits",
+    "micros_between",
+    "minutes_between",
     "normalise_status",
     "parse_day_first",
+    "seconds_between",
     "sensor_name",
     "time_bin",
+    "wall_micros",
 ]
