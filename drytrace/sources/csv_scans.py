@@ -128,3 +128,13 @@ def scan_logger(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFra
 def scan_weighing_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Weighing sheets: ``;``-separated, decimal commas kept as text."""
     return scan_role(spark, root, paths, "weighings")
+
+
+def scan_ir_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Infrared sample sheets: ``;``-separated, temperatures kept as decimal-comma text."""
+    return scan_role(spark, root, paths, "ir")
+
+
+def scan_logger_protocol_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Logger protocols: ``;``-separated bounds kept as text, blank lines kept as blank rows."""
+    return scan_role(spark, root, paths, "logger_protocol")

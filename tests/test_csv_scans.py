@@ -96,3 +96,14 @@ def test_command_line_writes_a_job_result(spark, small_dir, scratch):
     out = os.path.join(scratch, "cli")
     main(["dryness_label_table", small_dir, out, "--format", "csv"])
     assert any(d.startswith("machine=") for d in os.listdir(out))
+
+
+def test_ir_sheet_scan_feeds_block_means(spark, scratch):
+    from drytrace.plans.infrared import ir_block_mean
+
+    p = _write(scratch, "m/IR_temp/ir.csv",
+               "sample_number;IR_temp;IR_mean;n_UL;T_dryness\n1;40,0;40,5;870;0\n2;41,0;;;\n3;;;;\n4;38,0;38,0;1500;40\n")
+    lines = csv_scans.scan_ir_files(spark, scratch, [p])
+    assert lines.count() == 4
+    got = sorted((r["block_line_no"], r["n_UL"], r["n"], r["mean_ir"], r["differs"]) for r in ir_block_mean(lines).collect())
+    assert got == [(2, 870, 2, 40.5, False), (5, 1500, 1, 38.0, False)]
