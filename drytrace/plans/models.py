@@ -86,7 +86,8 @@ def dryness_regression(t: Tables, split: str = DEFAULT_SPLIT, bin_seconds: int =
     machine and evaluation labels are never features.
     """
     feats = run_features(t, bin_seconds)
-    usable = feats.join(run_labels(t), list(RUN_ID)).where(F.col("dryness").isNotNull())
+    # One row per run, read by several fitting passes: materialise it once.
+    usable = cut_lineage(feats.join(run_labels(t), list(RUN_ID)).where(F.col("dryness").isNotNull()))
     cut = F.lit(split).cast("timestamp_ntz")
     train = usable.where(F.col("start_time") < cut)
     test = usable.where(F.col("start_time") >= cut)
@@ -200,6 +201,10 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
     rows = rows.withColumn("_hour_sin", F.sin(hour * (2 * 3.141592653589793 / 24))).withColumn(
         "_hour_cos", F.cos(hour * (2 * 3.141592653589793 / 24)))
     features = [*RECORDER_CHANNELS, "machine_ir_temp", "_hour_sin", "_hour_cos"]
+    # Each pipeline stage is fitted with its own pass over the data, and the model then
+    # scores every reading: materialise the feature rows once instead of re-running the
+    # as-of join for every pass.
+    rows = cut_lineage(rows)
     train = rows.where(F.col("logger_temp").isNotNull() & (F.col("Timestamp") < F.lit(split).cast("timestamp_ntz")))
     model = _regressor(features, "logger_temp", "virtual_temp", categories=("machine",)).fit(train)
     return model.transform(rows).select(
