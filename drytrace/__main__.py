@@ -2,7 +2,8 @@
 
 Usage::
 
-    spark-submit --py-files drytrace.zip -m drytrace <job> <tables folder> <output folder> [--format csv|parquet]
+    python -m drytrace <job> <tables folder> <output folder> [--format csv|parquet]
+    spark-submit --py-files drytrace.zip drytrace/__main__.py <job> <tables folder> <output folder>
 
 Results are written partitioned by machine when the job has a ``machine``
 column (CSV with a header and ``yyyy-MM-dd HH:mm:ss`` times, or Parquet),
