@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS
 from drytrace.plans.alignment import labelled_recorder_readings, recorder_run_readings
-from drytrace.plans.logger import logger_ingest, logger_run_table, plot_series
+from drytrace.plans.logger import logger_ingest, logger_run_table, plot_series, unserialled_lines
 from drytrace.plans.reports import recorder_ingest
 from drytrace.session import sized_broadcast
 from drytrace.sources.sinks import read_machine_csv, read_wide_csv, write_machine_csv, write_machine_table, write_wide_csv
@@ -56,9 +56,9 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
 
     Each output is a folder partitioned by machine; only the listed machines'
     partitions are replaced.  All inputs are checked before anything is
-    written.  Returns one row per listed machine and output with the row count
-    now stored for it (lines without a serial are reported separately by
-    ``unserialled_lines``).
+    written.  The count of logger lines left without a serial is stored beside
+    them (``logger_unserialled``).  Returns one row per listed machine and
+    output with the row count now stored for it.
     """
     for name in ("machines", "run_protocols", "recorder_readings", "logger_readings", "weighing_sheets"):
         require_columns(getattr(t, name), REQUIRED_COLUMNS[name], name)
@@ -71,6 +71,9 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
                       f"{root}/labelled", sort_by=order)
     write_wide_csv(logger_run_table(t.logger_readings, t.run_protocols, bin_seconds).join(listed, "machine", "left_semi"),
                    f"{root}/logger_runs")
+    # Logger lines that stay without a serial after filling cannot be placed in the wide table.
+    write_machine_table(unserialled_lines(t.logger_readings).join(listed, "machine", "left_semi"),
+                        f"{root}/logger_unserialled")
     return output_counts(t, root, listed)
 
 

@@ -96,3 +96,13 @@ def test_ingest_tables_partitioned_by_machine(spark, small_dir, scratch):
     back = spark.read.parquet(os.path.join(root, "recorder"))
     assert back.count() == t.recorder_readings.count()
     assert back.groupBy("machine").agg(F.max("pos") + 1 == F.count(F.lit(1))).where("NOT `((max(pos) + 1) = count(1))`").count() == 0
+
+
+def test_refresh_reports_lines_without_serial(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    root = os.path.join(scratch, "outputs")
+    outputs.machine_outputs_refresh(t, root)
+    report = spark.read.parquet(os.path.join(root, "logger_unserialled"))
+    from drytrace.plans import logger as logger_plan
+    want = logger_plan.logger_lines(t.logger_readings).where(F.col("sensor").isNull()).count()
+    assert report.agg(F.sum("lines_without_serial")).first()[0] == want
