@@ -107,3 +107,26 @@ def test_ir_sheet_scan_feeds_block_means(spark, scratch):
     assert lines.count() == 4
     got = sorted((r["block_line_no"], r["n_UL"], r["n"], r["mean_ir"], r["differs"]) for r in ir_block_mean(lines).collect())
     assert got == [(2, 870, 2, 40.5, False), (5, 1500, 1, 38.0, False)]
+
+
+def test_scans_and_options_reject_bad_calls(spark, scratch):
+    import pytest
+
+    from drytrace.plans.logger import logger_cells
+
+    with pytest.raises(ValueError, match="no input files"):
+        csv_scans.scan_protocol(spark, scratch, [])
+    lines = spark.createDataFrame([], "machine string, source_file string, line_no long, Time timestamp_ntz, "
+                                      "Temperature_C double, sensor string")
+    with pytest.raises(ValueError, match="on_duplicate"):
+        logger_cells(lines, on_duplicate="last")
+
+
+def test_missing_required_column_fails_before_any_job(spark):
+    import pytest
+
+    from drytrace.sources.tables import Tables
+
+    bad = spark.createDataFrame([("m", "f", 2)], "machine string, source_file string, line_no long")
+    with pytest.raises(ValueError, match="Timestamp"):
+        Tables(spark, frames={"recorder_readings": bad})
