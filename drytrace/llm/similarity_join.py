@@ -12,8 +12,9 @@ The work goes in these steps, all partitioned by hash:
 2. Common shingles: all shingles are counted, and those in more than ``common`` texts marked in a bitmap of fixed
    size.  It only sets the order of a set's shingles, which any false mark leaves consistent.
 3. Short lists: inverted lists of each set's rarest shingles, without those that only one class has.
-4. Star links: every class is checked against the list neighbour that it shares most short lists with, which joins
-   large groups of near copies without comparing all their pairs.
+4. Star links: in each list some leaders are drawn, the same ones wherever they occur, and the other members checked
+   against them.  This joins large groups of near copies without comparing all their pairs.  It is done twice, the
+   second time for members outside the largest component of a list, with leaders from that component.
 5. Remaining links: in lists that still hold more than one component, the members outside the largest component
    search all others.  Pairs within one component can't change the result and are skipped; no other pair is.
 """
@@ -36,12 +37,12 @@ from drytrace.session import cut_lineage
 BITMAP_BITS = 25
 KEYS_PER_BUCKET = 1 << 21
 LIST_PART = 1024
+LEADERS = 12
 
 
 def _set_id(shingles: np.ndarray) -> int:
     """A 64-bit name of a shingle set; equal sets have equal names."""
-    places = np.arange(1, len(shingles) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return int(np.add.reduce(mixed(shingles ^ places)).view(np.int64))
+    return int(np.add.reduce(mixed(shingles)).view(np.int64))
 
 
 def _sets(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -178,12 +179,12 @@ def _marked(names: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough.
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
 
-    Only the sets that occur in a pair are shuffled; a bitmap keeps most others back while the texts are read.
-    """
-    needed = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+
+def _full_sets(needed: DataFrame, texts: DataFrame, classes: DataFrame, length: int) -> DataFrame:
+    """The whole shingle sets of some classes; a bitmap keeps most others back while the texts are read."""
     bitmap = texts.sparkSession.sparkContext.broadcast(_marked(needed))
 
     def gather(batches):
@@ -201,9 +202,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, length: in
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(names, pa.int64()),
                                               pa.array(sets, pa.binary())], ["first_id", "set_id", "shingles"])
 
-    full = cut_lineage(texts.mapInArrow(gather, "first_id long, set_id long, shingles binary")
+    return cut_lineage(texts.mapInArrow(gather, "first_id long, set_id long, shingles binary")
                        .join(needed.join(classes, "set_id"), ["set_id", "first_id"]).select("set_id", "shingles"))
 
+
+def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough; pairs without sets are left out."""
+
     def probe(batches):
         for batch in batches:
             left, right = batch.column("x"), batch.column("y")
@@ -216,64 +221,105 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, length: in
             .select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
 
 
-def _enough_shared(pairs: DataFrame, percent: int) -> DataFrame:
-    """Keep pairs (a, b) of sizes n_a and n_b that share T - L short lists or more.
+def _enough_shared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Keep pairs (a, b) that share T - L short lists or more.
 
     What two sets share beyond their short lists is at most the larger number of long lists.
     """
+    sizes = classes.select("set_id", "n")
+    sized = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b"))
     overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / F.lit(100 + percent) - 1e-9)
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     long_lists = F.ceil(percent * larger / F.lit(100) - 1e-9) - 1
-    return pairs.where((100 * smaller >= percent * larger) & (F.col("shared") >= overlap - long_lists)).select("a", "b")
+    return sized.where((100 * smaller >= percent * larger) & (F.col("shared") >= overlap - long_lists)).select("a", "b")
+
+
+class _Lists:
+    """The inverted lists of one bucket, each with its largest component."""
 
+    def __init__(self, table: pa.Table):
+        lists, sets, components = (table[c].to_numpy() for c in ("list", "set_id", "component"))
+        order = np.lexsort((sets, components, lists))
+        lists, self.sets, self.components = lists[order], sets[order], components[order]
+        new_list = np.concatenate(([True], lists[1:] != lists[:-1]))
+        new_run = new_list | np.concatenate(([True], self.components[1:] != self.components[:-1]))
+        self.starts = np.flatnonzero(new_list)
+        self.sizes = np.diff(np.append(self.starts, len(lists)))
+        runs = np.flatnonzero(new_run)
+        run_sizes, run_lists = np.diff(np.append(runs, len(lists))), np.cumsum(new_list)[runs] - 1
+        best = np.lexsort((-run_sizes, run_lists))
+        largest = runs[best[np.searchsorted(run_lists[best], np.arange(len(self.starts)))]]
+        self.of = np.repeat(np.arange(len(self.starts)), self.sizes)
+        self.main = self.components == self.components[largest][self.of]
 
-def _star_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Each set with the list leader (the smallest set of a list) that it shares most lists with."""
-    leaders = lists.groupBy("list").agg(F.min(F.struct("set_id", "n")).alias("leader"))
-    shared = (lists.join(leaders, "list").where("leader.set_id <> set_id")
-              .groupBy("set_id", "n", "leader").agg(F.count("*").alias("shared")))
-    best = shared.groupBy(F.col("set_id").alias("b"), F.col("n").alias("n_b")).agg(F.max(F.struct("shared", "leader")).alias("best"))
-    return _enough_shared(best.select("b", "n_b", F.col("best.leader.set_id").alias("a"), F.col("best.leader.n").alias("n_a"),
-                                      "best.shared"), percent)
 
+def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool) -> DataFrame:
+    """Members of lists with drawn leaders that they share enough lists with.
 
-def _remaining_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    A draw ranks all sets by a hash, so its leader is the same set in most lists of a group.  The first time every
+    member is paired; later only those outside a list's largest component.
+    """
+
+    def lead(table: pa.Table) -> pa.Table:
+        own, found = _Lists(table), []
+        may_lead = np.ones(len(own.sets), bool) if first else own.main
+        for draw in range(LEADERS) if first else range(LEADERS, 2 * LEADERS):
+            rank = mixed(own.sets.view(np.uint64) ^ mixed(np.full(1, draw + 1, np.uint64))) >> np.uint64(1)
+            rank[~may_lead] = np.uint64(1 << 63)
+            leaders = own.sets[np.lexsort((rank, own.of))[own.starts]][own.of]
+            paired = (leaders != own.sets) & (first | ~own.main)
+            found.append(np.stack([own.sets[paired], leaders[paired], own.of[paired]]))
+        a, b, place = np.concatenate(found, axis=1)
+        a, b, place = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), place]), axis=1)
+        pairs, shared = np.unique(np.stack([a, b]), axis=1, return_counts=True)
+        return pa.table({"a": pairs[0], "b": pairs[1], "shared": shared})
+
+    counted = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(lead, "a long, b long, shared long")
+               .groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+    return _enough_shared(counted, classes, percent)
+
+
+def _remaining_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different components that share enough short lists.
 
-    In each list one component is the largest.  A set outside it searches the largest component's members and the
-    sets of other components with a greater name, so each list counts once for a pair and no large component is
-    compared with itself.  Lists are cut into ranges of names, so one search holds a bounded part of any list.
+    A set outside a list's largest component searches that component's members and the sets of other components with
+    a greater name, so each list counts once for a pair.  One search holds a bounded part of any list.
     """
-    members = (lists.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("list", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
-    sizes = members.groupBy("list", "component").count()
-    divided = (sizes.groupBy("list")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                    F.sum("count").alias("length"), F.count("*").alias("parts")).where("parts > 1"))
-    members = cut_lineage(members.join(divided, "list").withColumn("main", F.expr("component = largest")))
-    longest = members.agg(F.max("length")).first()[0] or 1
-    parts = (members.withColumn("part", F.pmod("set_id", F.lit(-(-longest // LIST_PART)))).groupBy("list", "part")
-             .agg(F.sort_array(F.collect_list(F.struct("set_id", "component", "n", "main"))).alias("members")))
-    searches = (members.where("not main").select("list", F.col("set_id").alias("a"), F.col("n").alias("n_a"), "component")
-                .join(parts, "list").groupBy("a", "n_a", "component", "part")
-                .agg(*(F.collect_list(f"members.{c}").alias(f"{c}s") for c in ("set_id", "component", "n", "main"))))
-    fields = [pa.field(c, pa.int64()) for c in ("a", "n_a", "b", "n_b", "shared")]
+
+    def spread(table: pa.Table) -> pa.Table:
+        own, rows = _Lists(table), []
+        for place in np.flatnonzero(~own.main).tolist():
+            begin = own.starts[own.of[place]]
+            others = slice(begin, begin + own.sizes[own.of[place]])
+            sets = own.sets[others]
+            sets = np.sort(sets[(own.components[others] != own.components[place]) & (own.main[others] | (sets > own.sets[place]))])
+            parts = (sets % (1 << 20)) // max(1, (1 << 20) * LIST_PART // max(longest, 1)) if longest > LIST_PART else np.zeros(len(sets), np.int64)
+            rows += [(own.sets[place], part, sets[parts == part].tobytes()) for part in np.unique(parts).tolist()]
+        columns = list(zip(*rows)) or [[], [], []]
+        return pa.table({"a": pa.array(columns[0], pa.int64()), "part": pa.array(columns[1], pa.int64()), "sets": pa.array(columns[2], pa.binary())})
+
+    longest = lists.groupBy("list").count().agg(F.max("count")).first()[0] or 0
+    searches = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(spread, "a long, part long, sets binary")
+                .groupBy("a", "part").agg(F.collect_list("sets").alias("lists")))
 
     def search(batches):
         for batch in batches:
             found = []
-            for a, n_a, own, _, *lists_of_a in zip(*(c.to_pylist() for c in batch.columns)):
-                merged = heapq.merge(*(zip(*columns) for columns in zip(*lists_of_a)))
-                partners = (b for b in merged if b[1] != own and (b[3] or b[0] > a))
-                for (b, n_b), places in groupby(partners, lambda m: (m[0], m[2])):
-                    pair = (a, n_a, b, n_b) if a < b else (b, n_b, a, n_a)
-                    found.append((*pair, sum(1 for _ in places)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 5)],
-                                             schema=pa.schema(fields))
+            for a, short_lists in zip(batch.column("a").to_pylist(), batch.column("lists").to_pylist()):
+                merged = heapq.merge(*(np.frombuffer(x, np.int64).tolist() for x in short_lists))
+                found += [(min(a, b), max(a, b), sum(1 for _ in places)) for b, places in groupby(merged)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)], ["a", "b", "shared"])
+
+    counted = searches.mapInArrow(search, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return _enough_shared(counted, classes, percent)
+
 
-    counted = (searches.mapInArrow(search, "a long, n_a long, b long, n_b long, shared long")
-               .groupBy("a", "n_a", "b", "n_b").agg(F.sum("shared").alias("shared")))
-    return _enough_shared(counted, percent)
+def _with_components(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each set's component, and keep lists of more than one."""
+    named = (lists.select("list", "set_id").join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("list", "set_id", F.coalesce("component", "set_id").alias("component")))
+    mixed_lists = named.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return cut_lineage(named.join(mixed_lists.select("list"), "list", "left_semi"))
 
 
 def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 5,
@@ -290,16 +336,22 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     described = cut_lineage(_describe_sets(texts, length))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     bucket_bits = min(16, max(6, int(total // KEYS_PER_BUCKET).bit_length()))
-    classes = (described.where("set_id is not null and id is not null")
-               .groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n")))
+    classes = cut_lineage(described.where("set_id is not null and id is not null")
+                          .groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n")))
 
     spark = documents.sparkSession
     bitmap = spark.sparkContext.broadcast(_common_shingles(texts, length, bucket_bits, common))
-    lists = cut_lineage(_short_lists(texts, length, percent, bucket_bits, bitmap).join(classes, "set_id")
-                        .select("list", "set_id", "n"))
-    stars = cut_lineage(_verified(_star_pairs(lists, percent), texts, classes, length, percent))
-    rest = cut_lineage(_remaining_pairs(lists, connected_components(stars), percent))
-    components = connected_components(stars.unionByName(_verified(rest, texts, classes, length, percent)))
+    lists = cut_lineage(_short_lists(texts, length, percent, bucket_bits, bitmap).withColumn("component", F.lit(0).cast("long")))
+    pairs = cut_lineage(_star_pairs(lists, classes, percent, True))
+    full = _full_sets(_ends(pairs), texts, classes, length)
+    links = cut_lineage(_verified(pairs, full, percent))
+    lists = _with_components(lists, links)
+    links = cut_lineage(links.unionByName(_verified(_star_pairs(lists, classes, percent, False), full, percent)))
+    pairs = cut_lineage(_remaining_pairs(_with_components(lists, links), classes, percent))
+    unseen = cut_lineage(_ends(pairs).join(full, "set_id", "left_anti"))
+    if not unseen.isEmpty():
+        full = full.unionByName(_full_sets(unseen, texts, classes, length))
+    components = connected_components(links.unionByName(_verified(pairs, full, percent)))
 
     grouped = (classes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
