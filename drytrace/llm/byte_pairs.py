@@ -87,26 +87,24 @@ class BytePairCodec(dict):
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word that isn't in the vocabulary whole."""
-        ranks, n = self.ranks, len(word)
-        parts: list[bytes | None] = [word[i:i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(rank, i, 2) for i in range(n - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+        rank_of, n = self.ranks.get, len(word)
+        # Part i reaches from byte i to ends[i]; it is gone when that is 0.  A heap entry is one number made of the
+        # rank, the start and the end of a pair.
+        ends, before, base = list(range(1, n + 1)), list(range(-1, n)), n + 1
+        heap = [(rank * base + i) * base + i + 2 for i in range(n - 1) if (rank := rank_of(word[i:i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, size = heapq.heappop(heap)
-            part, j = parts[i], after[i]
-            if part is None or j >= n or len(part) + len(parts[j]) != size:
+            entry, end = divmod(heapq.heappop(heap), base)
+            i = entry % base
+            middle = ends[i]
+            if not 0 < middle < n or ends[middle] != end:
                 continue
-            parts[i] = part = part + parts[j]
-            parts[j] = None
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                if (rank := ranks.get(part + parts[k])) is not None:
-                    heapq.heappush(heap, (rank, i, len(part) + len(parts[k])))
-            if (h := before[i]) >= 0 and (rank := ranks.get(parts[h] + part)) is not None:
-                heapq.heappush(heap, (rank, h, len(parts[h]) + len(part)))
-        return [ranks[part] for part in parts if part is not None]
+            ends[i], ends[middle], before[end] = end, 0, i
+            if end < n and (rank := rank_of(word[i:ends[end]])) is not None:
+                heapq.heappush(heap, (rank * base + i) * base + ends[end])
+            if (left := before[i]) >= 0 and (rank := rank_of(word[left:end])) is not None:
+                heapq.heappush(heap, (rank * base + left) * base + end)
+        return [self.ranks[word[i:end]] for i, end in enumerate(ends) if end]
 
     def encode(self, text: str) -> str:
         """Ids of a whole text in decimal, joined by blanks."""

@@ -52,17 +52,17 @@ def pair_frequencies(column: pa.Array) -> np.ndarray:
     return np.array(shares, np.float32).reshape(-1, _CLASSES**2)
 
 
-def linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
+def linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> tuple[np.ndarray, float]:
     """Weights and offset of a support vector machine with squared hinge loss; ``y`` is -1 or 1, both weighing the same."""
-    scale = 1 / (x.std(axis=0) + 1e-3)
-    x = np.hstack([x * scale, np.ones((len(x), 1), x.dtype)])
-    weight = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
+    scale = 1 / (x.std(axis=0) + np.float32(1e-3))
+    x = np.hstack([x * scale, np.ones((len(x), 1), np.float32)])
+    y, weight = y.astype(np.float32), np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
     step = 1 / (2 * float((weight * (x**2).sum(axis=1)).sum()) + penalty)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * (x.T @ (weight * slack * y)))
-        w, ahead = new, new + k / (k + 3) * (new - w)
+        new = (ahead - step * (penalty * ahead - 2 * ((weight * slack * y) @ x))).astype(np.float32)
+        w, ahead = new, new + np.float32(k / (k + 3)) * (new - w)
     return (w[:-1] * scale).astype(np.float32), float(w[-1])
 
 
