@@ -235,22 +235,20 @@ def _enough_shared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFr
 
 
 class _Lists:
-    """The inverted lists of one bucket, each with its largest component."""
+    """The inverted lists of one bucket, their members ordered by component: the largest of all components comes last."""
 
     def __init__(self, table: pa.Table):
-        lists, sets, components = (table[c].to_numpy() for c in ("list", "set_id", "component"))
-        order = np.lexsort((sets, components, lists))
-        lists, self.sets, self.components = lists[order], sets[order], components[order]
-        new_list = np.concatenate(([True], lists[1:] != lists[:-1]))
-        new_run = new_list | np.concatenate(([True], self.components[1:] != self.components[:-1]))
-        self.starts = np.flatnonzero(new_list)
-        self.sizes = np.diff(np.append(self.starts, len(lists)))
-        runs = np.flatnonzero(new_run)
-        run_sizes, run_lists = np.diff(np.append(runs, len(lists))), np.cumsum(new_list)[runs] - 1
-        best = np.lexsort((-run_sizes, run_lists))
-        largest = runs[best[np.searchsorted(run_lists[best], np.arange(len(self.starts)))]]
-        self.of = np.repeat(np.arange(len(self.starts)), self.sizes)
-        self.main = self.components == self.components[largest][self.of]
+        lists, sets, components, weights = (table[c].to_numpy() for c in ("list", "set_id", "component", "weight"))
+        self.order = np.lexsort((sets, components, weights, lists))
+        lists, self.sets, self.components = lists[self.order], sets[self.order], components[self.order]
+        changes = lists[1:] != lists[:-1]
+        self.starts = np.flatnonzero(np.concatenate(([True], changes)))
+        sizes = np.diff(np.append(self.starts, len(lists)))
+        self.of = np.repeat(np.arange(len(self.starts)), sizes)
+        self.ends = np.repeat(self.starts + sizes, sizes)
+        runs = np.append(np.flatnonzero(np.concatenate(([True], changes | (self.components[1:] != self.components[:-1])))), len(lists))
+        self.run_ends = np.repeat(runs[1:], np.diff(runs))
+        self.main = self.run_ends == self.ends
 
 
 def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool) -> DataFrame:
@@ -279,47 +277,57 @@ def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool)
     return _enough_shared(counted, classes, percent)
 
 
-def _remaining_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different components that share enough short lists.
+def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that share T - L short lists or more.
 
-    A set outside a list's largest component searches that component's members and the sets of other components with
-    a greater name, so each list counts once for a pair.  One search holds a bounded part of any list.
+    Of two components the smaller one's sets search the other's, so a search sees all lists that a pair shares.  One
+    search holds a bounded part of any list.
     """
+    longest = lists.groupBy("list").count().agg(F.max("count")).first()[0] or 0
+    ranges = -(-longest // LIST_PART)
 
     def spread(table: pa.Table) -> pa.Table:
         own, rows = _Lists(table), []
+        sizes = table["n"].to_numpy()[own.order]
         for place in np.flatnonzero(~own.main).tolist():
-            begin = own.starts[own.of[place]]
-            others = slice(begin, begin + own.sizes[own.of[place]])
-            sets = own.sets[others]
-            sets = np.sort(sets[(own.components[others] != own.components[place]) & (own.main[others] | (sets > own.sets[place]))])
-            parts = (sets % (1 << 20)) // max(1, (1 << 20) * LIST_PART // max(longest, 1)) if longest > LIST_PART else np.zeros(len(sets), np.int64)
-            rows += [(own.sets[place], part, sets[parts == part].tobytes()) for part in np.unique(parts).tolist()]
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.table({"a": pa.array(columns[0], pa.int64()), "part": pa.array(columns[1], pa.int64()), "sets": pa.array(columns[2], pa.binary())})
-
-    longest = lists.groupBy("list").count().agg(F.max("count")).first()[0] or 0
-    searches = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(spread, "a long, part long, sets binary")
-                .groupBy("a", "part").agg(F.collect_list("sets").alias("lists")))
+            others = np.arange(own.run_ends[place], own.ends[place])
+            others = others[np.argsort(own.sets[others])]
+            parts = own.sets[others] % ranges
+            rows += [(own.sets[place], sizes[place], part, own.sets[x].tobytes(), sizes[x].tobytes())
+                     for part in np.unique(parts).tolist() for x in (others[parts == part],)]
+        columns = list(zip(*rows)) or [[]] * 5
+        kinds = [pa.int64()] * 3 + [pa.binary()] * 2
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "n_a", "part", "sets", "sizes"])
+
+    searches = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(spread, "a long, n_a long, part long, sets binary, sizes binary")
+                .groupBy("a", "n_a", "part").agg(F.collect_list("sets").alias("lists"), F.collect_list("sizes").alias("sizes")))
 
     def search(batches):
         for batch in batches:
             found = []
-            for a, short_lists in zip(batch.column("a").to_pylist(), batch.column("lists").to_pylist()):
-                merged = heapq.merge(*(np.frombuffer(x, np.int64).tolist() for x in short_lists))
-                found += [(min(a, b), max(a, b), sum(1 for _ in places)) for b, places in groupby(merged)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)], ["a", "b", "shared"])
+            for a, n_a, short_lists, sizes in zip(*(batch.column(c).to_pylist() for c in ("a", "n_a", "lists", "sizes"))):
+                short_lists = [np.frombuffer(x, np.int64).tolist() for x in short_lists]
+                size_of = {}
+                for members, own in zip(short_lists, sizes):
+                    size_of.update(zip(members, np.frombuffer(own, np.int64).tolist()))
+                for b, places in groupby(heapq.merge(*short_lists)):
+                    small, large = sorted((n_a, size_of[b]))
+                    overlap, long_lists = -(-percent * (small + large) // (100 + percent)), -(-percent * large // 100) - 1
+                    if 100 * small >= percent * large and sum(1 for _ in places) >= overlap - long_lists:
+                        found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[], []])], ["a", "b"])
 
-    counted = searches.mapInArrow(search, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return _enough_shared(counted, classes, percent)
+    return searches.mapInArrow(search, "a long, b long")
 
 
 def _with_components(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each set's component, and keep lists of more than one."""
-    named = (lists.select("list", "set_id").join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("list", "set_id", F.coalesce("component", "set_id").alias("component")))
-    mixed_lists = named.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return cut_lineage(named.join(mixed_lists.select("list"), "list", "left_semi"))
+    """Set each member's component and the component's size (``weight``), and keep lists of more than one component."""
+    components = connected_components(links)
+    weights = components.groupBy("component").agg(F.count("*").alias("weight"))
+    named = (lists.select("list", "set_id", "n").join(components.join(weights, "component").withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("list", "set_id", "n", F.coalesce("component", "set_id").alias("component"), F.coalesce("weight", F.lit(1)).alias("weight")))
+    several = named.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return cut_lineage(named.join(several.select("list"), "list", "left_semi"))
 
 
 def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 5,
@@ -341,13 +349,14 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     spark = documents.sparkSession
     bitmap = spark.sparkContext.broadcast(_common_shingles(texts, length, bucket_bits, common))
-    lists = cut_lineage(_short_lists(texts, length, percent, bucket_bits, bitmap).withColumn("component", F.lit(0).cast("long")))
+    lists = cut_lineage(_short_lists(texts, length, percent, bucket_bits, bitmap).join(classes, "set_id")
+                        .select("list", "set_id", "n", F.lit(0).cast("long").alias("component"), F.lit(0).cast("long").alias("weight")))
     pairs = cut_lineage(_star_pairs(lists, classes, percent, True))
     full = _full_sets(_ends(pairs), texts, classes, length)
     links = cut_lineage(_verified(pairs, full, percent))
     lists = _with_components(lists, links)
     links = cut_lineage(links.unionByName(_verified(_star_pairs(lists, classes, percent, False), full, percent)))
-    pairs = cut_lineage(_remaining_pairs(_with_components(lists, links), classes, percent))
+    pairs = cut_lineage(_remaining_pairs(_with_components(lists, links), percent))
     unseen = cut_lineage(_ends(pairs).join(full, "set_id", "left_anti"))
     if not unseen.isEmpty():
         full = full.unionByName(_full_sets(unseen, texts, classes, length))
