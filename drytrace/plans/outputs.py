@@ -80,10 +80,11 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
 def output_counts(t: Tables, root: str, listed: DataFrame) -> DataFrame:
     """Rows stored per listed machine and output under ``root`` (0 when a machine has none)."""
     spark = t.spark
+    schemas = {"recorder_runs": recorder_run_readings(t).schema, "labelled": labelled_recorder_readings(t).schema}
 
     def csv_counts(name: str) -> DataFrame:
-        df = spark.read.option("header", True).csv(f"{root}/{name}")
-        return df.groupBy(F.col("machine").cast("string").alias("machine")).agg(F.count(F.lit(1)).alias("rows")).select(
+        df = read_machine_csv(spark, f"{root}/{name}", schemas[name])
+        return df.groupBy("machine").agg(F.count(F.lit(1)).alias("rows")).select(
             "machine", F.lit(name).alias("output"), "rows")
 
     wide = read_wide_csv(spark, f"{root}/logger_runs").groupBy("machine").agg(F.count(F.lit(1)).alias("rows")).select(

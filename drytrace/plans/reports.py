@@ -223,21 +223,26 @@ def recorder_sampling_gaps(t: Tables, gap_seconds: int = 60) -> DataFrame:
     """Per machine and day: readings, distinct times, the largest gap between consecutive
     distinct reading times (seconds) and how many gaps exceed ``gap_seconds``.
 
-    The window runs per machine and day over distinct times only, so repeated
-    deliveries neither create zero gaps nor enlarge a group.
+    A gap that spans midnight counts for the day on which it ends.  Within a day the window runs over distinct times;
+    from day to day only each day's first and last time are compared, so no task holds a machine's whole history.
     """
     rec = t.recorder_readings.where(F.col("Timestamp").isNotNull()).select(
         "machine", F.to_date("Timestamp").alias("day"), "Timestamp"
     )
     per_time = rec.groupBy("machine", "day", "Timestamp").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("machine", "day").orderBy("Timestamp")
-    gap = seconds_between(F.lag("Timestamp").over(w), F.col("Timestamp"))
-    gaps = per_time.withColumn("_gap", gap)
-    return gaps.groupBy("machine", "day").agg(
+    per_day = per_time.withColumn("_gap", seconds_between(F.lag("Timestamp").over(w), F.col("Timestamp"))).groupBy("machine", "day").agg(
         F.sum("_n").cast("long").alias("readings"),
         F.count(F.lit(1)).alias("distinct_times"),
-        F.max("_gap").alias("max_gap_seconds"),
-        F.count(F.when(F.col("_gap") > gap_seconds, F.lit(1))).alias("long_gaps"),
+        F.max("_gap").alias("_inner_gap"),
+        F.count(F.when(F.col("_gap") > gap_seconds, F.lit(1))).alias("_inner_gaps"),
+        F.min("Timestamp").alias("_first"), F.max("Timestamp").alias("_last"),
+    )
+    night = seconds_between(F.lag("_last").over(Window.partitionBy("machine").orderBy("day")), F.col("_first"))
+    return per_day.withColumn("_night", night).select(
+        "machine", "day", "readings", "distinct_times",
+        F.greatest("_inner_gap", "_night").alias("max_gap_seconds"),
+        (F.col("_inner_gaps") + F.when(F.col("_night") > gap_seconds, 1).otherwise(0)).alias("long_gaps"),
     )
 
 

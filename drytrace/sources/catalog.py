@@ -36,8 +36,8 @@ def _role(folder):
 def source_catalog(file_catalog: DataFrame) -> DataFrame:
     """Every catalogued file with its role, file name, readability and whether it is the sheet in use.
 
-    The job fails when a machine has no readable file of a required role, or
-    when one role of a machine is fed by more than one folder.  Per-machine
+    The call fails when a machine has no readable file of a required role, or
+    when a required role of a machine is fed by more than one folder.  Per-machine
     facts are partial aggregates joined back, so a machine with a huge file
     list is never gathered into one task.
     """
@@ -53,23 +53,17 @@ def source_catalog(file_catalog: DataFrame) -> DataFrame:
     weigh = F.col("readable") & (F.col("role") == "weighings")
     required = [F.max(F.col("readable") & (F.col("role") == r)).alias(f"_has_{r}") for r in REQUIRED_ROLES]
     per_machine = df.groupBy("machine").agg(F.max(F.when(weigh, F.col("file_name"))).alias("_latest"), *required)
-    folders = (
-        df.where(F.col("role").isNotNull()).groupBy("machine", "role", "folder").agg(F.lit(1).alias("_x"))
-        .groupBy("machine").agg(F.count(F.lit(1)).alias("_folders"), F.countDistinct("role").alias("_roles"))
-    )
-    facts = per_machine.join(folders, "machine", "left")
-    out = df.join(facts, "machine", "left")
-    has_required = F.lit(True)
-    for r in REQUIRED_ROLES:
-        has_required = has_required & F.coalesce(F.col(f"_has_{r}"), F.lit(False))
-    ambiguous = F.coalesce(F.col("_folders") > F.col("_roles"), F.lit(False))
-    checked = (
-        F.when(~has_required, F.raise_error(F.concat(F.lit("machine lacks a protocol folder: "), F.col("machine"))))
-        .when(ambiguous, F.raise_error(F.concat(F.lit("ambiguous role folder for machine "), F.col("machine"))))
-        .otherwise(F.col("role"))
-    )
+    folders = df.where(F.col("readable") & F.col("role").isin(*REQUIRED_ROLES)).groupBy("machine", "role").agg(
+        F.countDistinct("folder").alias("_folders"))
+    lacking = per_machine.where(" or ".join(f"not coalesce(_has_{r}, false)" for r in REQUIRED_ROLES)).select("machine").first()
+    if lacking:
+        raise ValueError(f"machine lacks a protocol folder: {lacking[0]}")
+    ambiguous = folders.where("_folders > 1").select("machine", "role").first()
+    if ambiguous:
+        raise ValueError(f"ambiguous role folder for machine {ambiguous[0]}: {ambiguous[1]}")
+    out = df.join(per_machine.select("machine", "_latest"), "machine", "left")
     latest = F.coalesce(weigh & (F.col("file_name") == F.col("_latest")), F.lit(False))
-    return out.select("path", "machine", checked.alias("role"), "file_name", "length", "readable", latest.alias("latest"))
+    return out.select("path", "machine", "role", "file_name", "length", "readable", latest.alias("latest"))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_FIELDS = 64
 LAB_ENCODING = "ISO-8859-1"
 
 # Column names and types of each role's table (after ``machine, source_file, line_no``).
@@ -44,19 +43,25 @@ LOGGER_POSITIONS = ("Index", "Time", "Temperature_C", "Serial_Number")
 
 
 def _raw_lines(spark: SparkSession, paths: Sequence[str], sep: str, encoding: str, root: str) -> DataFrame:
-    """Every CSV row as an array of text fields with its file, split offset and row order."""
+    """Every CSV row as an array of text fields with its file, split offset and row order.
+
+    The array is as wide as the line with the most separators, so no field is cut off.
+    """
     if not paths:
         raise ValueError("no input files")
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
+    separators = F.length("value") - F.length(F.replace("value", F.lit(sep), F.lit("")))
+    width = 1 + (spark.read.option("encoding", encoding).text(list(paths)).agg(F.max(separators)).first()[0] or 0)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     df = (
         spark.read.schema(schema).option("sep", sep).option("header", False).option("encoding", encoding)
         .option("mode", "PERMISSIVE").csv(list(paths))
     )
     prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "^file:", ""), "^" + _escape(prefix), "")
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.regexp_replace(decoded, "^file:/*", "/"), "^" + _escape(prefix), "")
     return df.select(
         path.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"), F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_f"),
+        F.monotonically_increasing_id().alias("_seq"), F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_f"),
     )
 
 
@@ -76,8 +81,11 @@ def _numbered(raw: DataFrame) -> DataFrame:
     ).drop("_offset", "_i", "_block", "_seq")
 
 
-def _by_header(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Data lines with each requested column taken from the position its file's header names."""
+def _by_header(lines: DataFrame, columns: dict[str, str], others: str | None = None) -> DataFrame:
+    """Data lines with each requested column taken from the position its file's header names.
+
+    With ``others`` a map of that name holds the text of all columns that were not requested.
+    """
     headers = lines.where(F.col("line_no") == 1).select("source_file", F.col("_f").alias("_names"))
     data = lines.where(F.col("line_no") > 1).join(headers, "source_file")
     out = [F.col("source_file"), F.col("line_no")]
@@ -85,6 +93,11 @@ def _by_header(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
         pos = F.array_position(F.transform("_names", lambda n: F.trim(n)), name)
         text = F.when(pos > 0, F.element_at("_f", pos.cast("int")))
         out.append((text if kind == "string" else F.trim(text).cast(kind)).alias(name))
+    if others:
+        cells = F.arrays_zip(F.transform("_names", lambda n: F.trim(n)).alias("name"), F.col("_f").alias("cell"))
+        known = F.array(*map(F.lit, columns))
+        kept = F.filter(cells, lambda x: x["name"].isNotNull() & (x["name"] != "") & ~F.array_contains(known, x["name"]))
+        out.append(F.map_from_entries(kept).alias(others))
     return data.select(*out)
 
 
@@ -93,11 +106,12 @@ def _with_machine(df: DataFrame) -> DataFrame:
 
 
 def scan_role(spark: SparkSession, root: str, paths: Sequence[str], role: str, sep: str = ";",
-              encoding: str = LAB_ENCODING) -> DataFrame:
+              encoding: str = LAB_ENCODING, others: str | None = None) -> DataFrame:
     """Rows of the given CSV files of one role, in that role's stored table shape.
 
     ``root`` is the folder holding the machine folders; ``paths`` are files
-    under it (for example the readable paths of ``source_catalog``).
+    under it (for example the readable paths of ``source_catalog``).  ``others`` names a map
+    column for the file columns that the stored table doesn't have.
     """
     lines = _numbered(_raw_lines(spark, paths, sep, encoding, root))
     if role == "logger":
@@ -107,12 +121,16 @@ def scan_role(spark: SparkSession, root: str, paths: Sequence[str], role: str, s
         ).withColumn("Index", F.trim("Index").cast("bigint"))
         return _with_machine(data).select("machine", "source_file", "line_no", *LOGGER_POSITIONS)
     cols = ROLE_COLUMNS[role]
-    return _with_machine(_by_header(lines, cols)).select("machine", "source_file", "line_no", *cols)
+    extra = [others] if others else []
+    return _with_machine(_by_header(lines, cols, others)).select("machine", "source_file", "line_no", *cols, *extra)
+
 
+def scan_recorder(spark: SparkSession, root: str, paths: Sequence[str], others: str | None = None) -> DataFrame:
+    """Recorder exports: comma-separated UTF-8 with ISO times, aligned by header name.
 
-def scan_recorder(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """Recorder exports: comma-separated UTF-8 with ISO times, aligned by header name."""
-    return scan_role(spark, root, paths, "recorder", sep=",", encoding="UTF-8")
+    Machines differ in their channels; ``others`` names a map column that keeps those without a column of their own.
+    """
+    return scan_role(spark, root, paths, "recorder", sep=",", encoding="UTF-8", others=others)
 
 
 def scan_protocol(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:

@@ -45,11 +45,15 @@ def write_machine_table(df: DataFrame, path: str, partition: str = "machine") ->
 
 
 def read_machine_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a per-machine CSV result back with ``schema``, failing on any malformed line."""
+    """Read a per-machine CSV result back with ``schema``, failing on any malformed line.
+
+    Quoted cells may hold line breaks.  Give ``machine`` as a string in the schema, so names of digits stay as they are.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .option("timestampNTZFormat", RESULT_TIME_FORMAT)
         .option("timestampFormat", RESULT_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
@@ -108,16 +112,16 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     Each file's header gives the sensor names of its lines; times must be
     strict ``yyyy-MM-dd HH:mm:ss``.
     """
-    raw = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_file")
-    ).withColumn("machine", F.regexp_extract("_file", r"/machine=([^/]+)/", 1))
+    raw = spark.read.schema("value string, machine string").text(path).select(
+        "machine", "value", F.col("_metadata.file_path").alias("_file")
+    )
     fields = F.split("value", ",")
     headers = raw.where(F.col("value").startswith("Time,") | (F.col("value") == "Time")).select(
-        "_file", F.slice(fields, 2, 1 << 20).alias("_names")
+        "_file", F.slice(fields, F.lit(2), F.size(fields)).alias("_names")
     )
     data = raw.where(~(F.col("value").startswith("Time,") | (F.col("value") == "Time")))
     joined = data.join(headers, "_file")
-    vals = F.slice(fields, 2, 1 << 20)
+    vals = F.slice(fields, F.lit(2), F.size(fields))
     time_text = fields[0]
     parsed_time = F.coalesce(
         F.to_timestamp_ntz(time_text, F.lit(RESULT_TIME_FORMAT)),

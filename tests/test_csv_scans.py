@@ -130,3 +130,12 @@ def test_missing_required_column_fails_before_any_job(spark):
     bad = spark.createDataFrame([("m", "f", 2)], "machine string, source_file string, line_no long")
     with pytest.raises(ValueError, match="Timestamp"):
         Tables(spark, frames={"recorder_readings": bad})
+
+
+def test_wide_files_keep_all_channels_and_file_names(spark, scratch):
+    names = ["Timestamp", *(f"channel_{i}" for i in range(70)), "air_temp_c"]
+    cells = ["2025-01-01 00:00:00", *map(str, range(70)), "33.5"]
+    path = _write(scratch, "m/datarecorder/a b+c.csv", ",".join(names) + "\n" + ",".join(cells) + "\n")
+    row = csv_scans.scan_recorder(spark, scratch, [path], others="channels").first()
+    assert (row["source_file"], row["air_temp_c"]) == ("m/datarecorder/a b+c.csv", 33.5)
+    assert row["channels"] == {f"channel_{i}": str(i) for i in range(70)}
