@@ -38,6 +38,7 @@ BITMAP_BITS = 25
 KEYS_PER_BUCKET = 1 << 21
 LIST_PART = 1024
 LEADERS = 12
+PIECE = 1 << 16
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -250,6 +251,14 @@ class _Lists:
         self.run_ends = np.repeat(runs[1:], np.diff(runs))
         self.main = self.run_ends == self.ends
 
+    def pieces(self) -> Iterator[tuple[int, int]]:
+        """Bounds of runs of whole lists with about ``PIECE`` members, so that work on one needs little memory."""
+        begin = 0
+        while begin < len(self.sets):
+            end = int(self.ends[min(begin + PIECE, len(self.sets)) - 1])
+            yield begin, end
+            begin = end
+
 
 def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool) -> DataFrame:
     """Members of lists with drawn leaders that they share enough lists with.
@@ -259,18 +268,31 @@ def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool)
     """
 
     def lead(table: pa.Table) -> pa.Table:
-        own, found = _Lists(table), []
-        may_lead = np.ones(len(own.sets), bool) if first else own.main
+        own = _Lists(table)
+        return pa.concat_tables([paired(own, begin, end) for begin, end in own.pieces()])
+
+    def paired(own: _Lists, begin: int, end: int) -> pa.Table:
+        names, sets = np.unique(own.sets[begin:end], return_inverse=True)
+        of, main = own.of[begin:end] - own.of[begin], own.main[begin:end]
+        starts = own.starts[own.of[begin]:own.of[end - 1] + 1] - begin
+        codes, places = [], []
         for draw in range(LEADERS) if first else range(LEADERS, 2 * LEADERS):
-            rank = mixed(own.sets.view(np.uint64) ^ mixed(np.full(1, draw + 1, np.uint64))) >> np.uint64(1)
-            rank[~may_lead] = np.uint64(1 << 63)
-            leaders = own.sets[np.lexsort((rank, own.of))[own.starts]][own.of]
-            paired = (leaders != own.sets) & (first | ~own.main)
-            found.append(np.stack([own.sets[paired], leaders[paired], own.of[paired]]))
-        a, b, place = np.concatenate(found, axis=1)
-        a, b, place = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), place]), axis=1)
-        pairs, shared = np.unique(np.stack([a, b]), axis=1, return_counts=True)
-        return pa.table({"a": pairs[0], "b": pairs[1], "shared": shared})
+            rank = (mixed(names.view(np.uint64) ^ mixed(np.full(1, draw + 1, np.uint64))) >> np.uint64(1))[sets]
+            if not first:
+                rank[~main] = np.uint64(1 << 63)
+            lowest = np.flatnonzero(rank == np.minimum.reduceat(rank, starts)[of])
+            leaders = sets[lowest[np.searchsorted(lowest, starts)]][of]
+            follows = (leaders != sets) & (first | ~main)
+            x, y = sets[follows], leaders[follows]
+            codes.append(np.minimum(x, y) * len(names) + np.maximum(x, y))
+            places.append(of[follows])
+        codes, places = np.concatenate(codes), np.concatenate(places)
+        order = np.lexsort((codes, places))
+        codes, places = codes[order], places[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = (codes[1:] != codes[:-1]) | (places[1:] != places[:-1])
+        codes, shared = np.unique(codes[new], return_counts=True)
+        return pa.table({"a": names[codes // len(names)], "b": names[codes % len(names)], "shared": shared})
 
     counted = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(lead, "a long, b long, shared long")
                .groupBy("a", "b").agg(F.sum("shared").alias("shared")))
