@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, infrared, logger, models, outputs, overview, protocols, reports, sheets
+from drytrace.plans import alignment, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
 from drytrace.session import scratch_path
 from drytrace.sources import catalog
-from drytrace.sources.tables import Tables
+from drytrace.sources.tables import Tables, load
 
 
 def labelled_recorder_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,3 +296,13 @@ def recorder_sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid run: protocol length beside the span its readings cover."""
     return reports.run_coverage_check(Tables(spark, folder))
+
+
+def folder_labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw machine folders to in-run readings with every recorder channel, settings and dryness."""
+    return folders.folder_labelled_readings(load(spark, folder, "raw_files"), scratch_path(spark, "folder-labelled"))
+
+
+def folder_sensor_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw logger files to the chart table of each machine's first two sensors."""
+    return folders.folder_sensor_chart(load(spark, folder, "raw_files"))

@@ -33,6 +33,13 @@ def _role(folder):
     return out
 
 
+def with_roles(files: DataFrame) -> DataFrame:
+    """Add ``role``, ``file_name`` and ``readable`` to rows with a ``path`` and its ``folder``."""
+    df = files.withColumn("role", _role(F.col("folder"))).withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+    name = F.col("file_name")
+    return df.withColumn("readable", F.col("role").isNotNull() & name.endswith(".csv") & ~name.startswith("_") & ~name.startswith("."))
+
+
 def source_catalog(file_catalog: DataFrame) -> DataFrame:
     """Every catalogued file with its role, file name, readability and whether it is the sheet in use.
 
@@ -41,15 +48,7 @@ def source_catalog(file_catalog: DataFrame) -> DataFrame:
     facts are partial aggregates joined back, so a machine with a huge file
     list is never gathered into one task.
     """
-    file_name = F.element_at(F.split("path", "/"), -1)
-    df = file_catalog.select("path", "machine", "folder", "length").withColumn("role", _role(F.col("folder"))).withColumn(
-        "file_name", file_name
-    )
-    readable = (
-        F.col("role").isNotNull() & F.col("file_name").endswith(".csv")
-        & ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")
-    )
-    df = df.withColumn("readable", readable)
+    df = with_roles(file_catalog.select("path", "machine", "folder", "length"))
     weigh = F.col("readable") & (F.col("role") == "weighings")
     required = [F.max(F.col("readable") & (F.col("role") == r)).alias(f"_has_{r}") for r in REQUIRED_ROLES]
     per_machine = df.groupBy("machine").agg(F.max(F.when(weigh, F.col("file_name"))).alias("_latest"), *required)

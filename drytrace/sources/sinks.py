@@ -65,34 +65,34 @@ def read_machine_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 def _csv_field(c):
     """Text of one CSV field: empty for null, quoted when it holds a comma or a quote."""
     s = F.coalesce(c.cast("string"), F.lit(""))
-    needs = s.contains(",") | s.contains('"') | s.contains("\n")
+    needs = s.contains(",") | s.contains('"') | s.contains("\n") | s.contains("\r")
     return F.when(needs, F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s)
 
 
-def write_wide_csv(wide: DataFrame, path: str) -> None:
-    """Write one wide CSV per machine: ``Time``, then one column per sensor in name order.
+def write_wide_csv(wide: DataFrame, path: str, values: str = "sensor_values", first: tuple[str, ...] = ("Time",),
+                   last: tuple[str, ...] = ()) -> None:
+    """Write one wide CSV per machine: the columns ``first``, one per key of the map ``values``, then ``last``.
 
-    Machines differ in their sensors, so each machine's header and lines are
+    Machines differ in their keys, so each machine's header and lines are
     rendered as text in Spark and written with one file per machine folder;
-    the header sorts before the lines of its machine.
+    the header sorts before the lines of its machine, which follow in order of the first column.
     """
-    names = F.array_sort(F.map_keys("sensor_values"))
+    kinds = dict(wide.dtypes)
+
+    def field(name: str):
+        column = F.col(name)
+        return _csv_field(F.date_format(column, RESULT_TIME_FORMAT) if kinds[name].startswith("timestamp") else column)
+
+    names = F.array_sort(F.map_keys(values))
+    cells = F.transform(names, lambda k: _csv_field(F.col(values)[k]))
     body = wide.select(
-        "machine",
-        F.lit(1).alias("_part"),
-        F.col("Time").alias("_time"),
-        F.concat_ws(
-            ",",
-            F.date_format("Time", RESULT_TIME_FORMAT),
-            F.array_join(
-                F.transform(names, lambda k: _csv_field(F.col("sensor_values")[k])), ",", ""
-            ),
-        ).alias("value"),
+        "machine", F.lit(1).alias("_part"), F.col(first[0]).alias("_time"),
+        F.array_join(F.concat(F.array(*map(field, first)), cells, F.array(*map(field, last)).cast("array<string>")), ",").alias("value"),
         names.alias("_names"),
     )
+    titles = F.concat(F.array(*map(F.lit, first)), F.transform("_names", _csv_field), F.array(*map(F.lit, last)).cast("array<string>"))
     header = body.groupBy("machine").agg(F.first("_names").alias("_names")).select(
-        "machine", F.lit(0).alias("_part"), F.lit(None).cast("timestamp_ntz").alias("_time"),
-        F.concat_ws(",", F.lit("Time"), F.array_join("_names", ",")).alias("value"),
+        "machine", F.lit(0).alias("_part"), F.lit(None).cast(kinds[first[0]]).alias("_time"), F.array_join(titles, ",").alias("value"),
     )
     lines = body.drop("_names").unionByName(header)
     (

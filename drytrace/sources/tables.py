@@ -29,6 +29,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
         "n_UL", "T_dryness", "t_duration_impulse", "num_testrun",
     ),
     "file_catalog": ("path", "machine", "folder", "length", "modified"),
+    "raw_files": ("path", "machine", "folder", "content"),
 }
 
 # Recorder columns in their stored order; outputs keep this order.
