@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drytrace.llm.components import connected_components
+from drytrace.llm.stored import stored
 from drytrace.llm.words import mixed, shingle_sets, slices
-from drytrace.session import cut_lineage
 
 BITMAP_BITS = 25
 KEYS_PER_BUCKET = 1 << 21
@@ -203,7 +203,7 @@ def _full_sets(needed: DataFrame, texts: DataFrame, classes: DataFrame, length:
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(names, pa.int64()),
                                               pa.array(sets, pa.binary())], ["first_id", "set_id", "shingles"])
 
-    return cut_lineage(texts.mapInArrow(gather, "first_id long, set_id long, shingles binary")
+    return stored(texts.mapInArrow(gather, "first_id long, set_id long, shingles binary")
                        .join(needed.join(classes, "set_id"), ["set_id", "first_id"]).select("set_id", "shingles"))
 
 
@@ -222,26 +222,24 @@ def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
 
 
-def _enough_shared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Keep pairs (a, b) that share T - L short lists or more.
+def _enough_shared(pairs: DataFrame, percent: int) -> DataFrame:
+    """Keep pairs (a, b) of sets with ``n_a`` and ``n_b`` shingles that share T - L short lists or more.
 
     What two sets share beyond their short lists is at most the larger number of long lists.
     """
-    sizes = classes.select("set_id", "n")
-    sized = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b"))
     overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / F.lit(100 + percent) - 1e-9)
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     long_lists = F.ceil(percent * larger / F.lit(100) - 1e-9) - 1
-    return sized.where((100 * smaller >= percent * larger) & (F.col("shared") >= overlap - long_lists)).select("a", "b")
+    return pairs.where((100 * smaller >= percent * larger) & (F.col("shared") >= overlap - long_lists)).select("a", "b")
 
 
 class _Lists:
     """The inverted lists of one bucket, their members ordered by component: the largest of all components comes last."""
 
     def __init__(self, table: pa.Table):
-        lists, sets, components, weights = (table[c].to_numpy() for c in ("list", "set_id", "component", "weight"))
-        self.order = np.lexsort((sets, components, weights, lists))
-        lists, self.sets, self.components = lists[self.order], sets[self.order], components[self.order]
+        lists, sets, n, components, weights = (table[c].to_numpy() for c in ("list", "set_id", "n", "component", "weight"))
+        order = np.lexsort((sets, components, weights, lists))
+        lists, self.sets, self.n, self.components = lists[order], sets[order], n[order], components[order]
         changes = lists[1:] != lists[:-1]
         self.starts = np.flatnonzero(np.concatenate(([True], changes)))
         sizes = np.diff(np.append(self.starts, len(lists)))
@@ -260,7 +258,7 @@ class _Lists:
             begin = end
 
 
-def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool) -> DataFrame:
+def _star_pairs(lists: DataFrame, percent: int, first: bool) -> DataFrame:
     """Members of lists with drawn leaders that they share enough lists with.
 
     A draw ranks all sets by a hash, so its leader is the same set in most lists of a group.  The first time every
@@ -272,7 +270,8 @@ def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool)
         return pa.concat_tables([paired(own, begin, end) for begin, end in own.pieces()])
 
     def paired(own: _Lists, begin: int, end: int) -> pa.Table:
-        names, sets = np.unique(own.sets[begin:end], return_inverse=True)
+        names, one, sets = np.unique(own.sets[begin:end], return_index=True, return_inverse=True)
+        n = own.n[begin:end][one]
         of, main = own.of[begin:end] - own.of[begin], own.main[begin:end]
         starts = own.starts[own.of[begin]:own.of[end - 1] + 1] - begin
         codes, places = [], []
@@ -292,11 +291,12 @@ def _star_pairs(lists: DataFrame, classes: DataFrame, percent: int, first: bool)
         new = np.ones(len(codes), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (places[1:] != places[:-1])
         codes, shared = np.unique(codes[new], return_counts=True)
-        return pa.table({"a": names[codes // len(names)], "b": names[codes % len(names)], "shared": shared})
+        a, b = codes // len(names), codes % len(names)
+        return pa.table({"a": names[a], "b": names[b], "n_a": n[a], "n_b": n[b], "shared": shared})
 
-    counted = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(lead, "a long, b long, shared long")
-               .groupBy("a", "b").agg(F.sum("shared").alias("shared")))
-    return _enough_shared(counted, classes, percent)
+    counted = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(lead, "a long, b long, n_a long, n_b long, shared long")
+               .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
+    return _enough_shared(counted, percent)
 
 
 def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
@@ -310,12 +310,11 @@ def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
     def spread(table: pa.Table) -> pa.Table:
         own, rows = _Lists(table), []
-        sizes = table["n"].to_numpy()[own.order]
         for place in np.flatnonzero(~own.main).tolist():
             others = np.arange(own.run_ends[place], own.ends[place])
             others = others[np.argsort(own.sets[others])]
             parts = own.sets[others] % ranges
-            rows += [(own.sets[place], sizes[place], part, own.sets[x].tobytes(), sizes[x].tobytes())
+            rows += [(own.sets[place], own.n[place], part, own.sets[x].tobytes(), own.n[x].tobytes())
                      for part in np.unique(parts).tolist() for x in (others[parts == part],)]
         columns = list(zip(*rows)) or [[]] * 5
         kinds = [pa.int64()] * 3 + [pa.binary()] * 2
@@ -349,7 +348,7 @@ def _with_components(lists: DataFrame, links: DataFrame) -> DataFrame:
     named = (lists.select("list", "set_id", "n").join(components.join(weights, "component").withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("list", "set_id", "n", F.coalesce("component", "set_id").alias("component"), F.coalesce("weight", F.lit(1)).alias("weight")))
     several = named.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return cut_lineage(named.join(several.select("list"), "list", "left_semi"))
+    return stored(named.join(several.select("list"), "list", "left_semi"))
 
 
 def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 5,
@@ -363,23 +362,23 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     are linked.  Other columns of the input are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = cut_lineage(_describe_sets(texts, length))
+    described = stored(_describe_sets(texts, length))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     bucket_bits = min(16, max(6, int(total // KEYS_PER_BUCKET).bit_length()))
-    classes = cut_lineage(described.where("set_id is not null and id is not null")
+    classes = stored(described.where("set_id is not null and id is not null")
                           .groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n")))
 
     spark = documents.sparkSession
     bitmap = spark.sparkContext.broadcast(_common_shingles(texts, length, bucket_bits, common))
-    lists = cut_lineage(_short_lists(texts, length, percent, bucket_bits, bitmap).join(classes, "set_id")
+    lists = stored(_short_lists(texts, length, percent, bucket_bits, bitmap).join(classes, "set_id")
                         .select("list", "set_id", "n", F.lit(0).cast("long").alias("component"), F.lit(0).cast("long").alias("weight")))
-    pairs = cut_lineage(_star_pairs(lists, classes, percent, True))
+    pairs = stored(_star_pairs(lists, percent, True))
     full = _full_sets(_ends(pairs), texts, classes, length)
-    links = cut_lineage(_verified(pairs, full, percent))
+    links = stored(_verified(pairs, full, percent))
     lists = _with_components(lists, links)
-    links = cut_lineage(links.unionByName(_verified(_star_pairs(lists, classes, percent, False), full, percent)))
-    pairs = cut_lineage(_remaining_pairs(_with_components(lists, links), percent))
-    unseen = cut_lineage(_ends(pairs).join(full, "set_id", "left_anti"))
+    links = stored(links.unionByName(_verified(_star_pairs(lists, percent, False), full, percent)))
+    pairs = stored(_remaining_pairs(_with_components(lists, links), percent))
+    unseen = stored(_ends(pairs).join(full, "set_id", "left_anti"))
     if not unseen.isEmpty():
         full = full.unionByName(_full_sets(unseen, texts, classes, length))
     components = connected_components(links.unionByName(_verified(pairs, full, percent)))
