@@ -16,7 +16,8 @@ The work goes in these steps, all partitioned by hash:
    against them.  This joins large groups of near copies without comparing all their pairs.  It is done twice, the
    second time for members outside the largest component of a list, with leaders from that component.
 5. Remaining links: in lists that still hold more than one component, the members outside the largest component
-   search all others.  Pairs within one component can't change the result and are skipped; no other pair is.
+   search all others.  Pairs within one component can't change the result and are skipped.  So are pairs whose
+   sketches differ in more places than two similar sets can differ in shingles; no other pair is.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ KEYS_PER_BUCKET = 1 << 21
 LIST_PART = 1024
 LEADERS = 12
 PIECE = 1 << 16
+SKETCH_BITS = 512
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -46,6 +48,22 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mixed(shingles)).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """One bit per cell of a fixed grid: whether the cell holds an odd number of a set's shingles.
+
+    Two sketches differ in no more places than their sets have shingles that only one of them holds.
+    """
+    cells = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def may_be_similar(sketch: np.ndarray, n: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of several sets can be similar enough to one of ``n`` shingles, as far as the sketches tell."""
+    total = sizes + n
+    apart = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return apart <= total - 2 * -(-percent * total // (100 + percent))
+
+
 def _sets(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray]]:
     for piece in slices(batch.column("text")):
         yield from enumerate(shingle_sets(piece, length), piece.first)
@@ -76,12 +94,14 @@ def _describe_sets(texts: DataFrame, length: int) -> DataFrame:
     def describe(batches):
         for batch in batches:
             sizes, names = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            sketches = [None] * batch.num_rows
             for row, own in _sets(batch, length):
-                sizes[row], names[row] = len(own), _set_id(own) if len(own) else 0
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(names, mask=sizes == 0)],
-                                             ["id", "n_shingles", "set_id"])
+                if len(own):
+                    sizes[row], names[row], sketches[row] = len(own), _set_id(own), _sketch(own)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(names, mask=sizes == 0),
+                                              pa.array(sketches, pa.binary())], ["id", "n_shingles", "set_id", "sketch"])
 
-    return texts.mapInArrow(describe, "id long, n_shingles long, set_id long")
+    return texts.mapInArrow(describe, "id long, n_shingles long, set_id long, sketch binary")
 
 
 def _common_shingles(texts: DataFrame, length: int, bucket_bits: int, common: int) -> np.ndarray:
@@ -238,7 +258,7 @@ class _Lists:
 
     def __init__(self, table: pa.Table):
         lists, sets, n, components, weights = (table[c].to_numpy() for c in ("list", "set_id", "n", "component", "weight"))
-        order = np.lexsort((sets, components, weights, lists))
+        self.order = order = np.lexsort((sets, components, weights, lists))
         lists, self.sets, self.n, self.components = lists[order], sets[order], n[order], components[order]
         changes = lists[1:] != lists[:-1]
         self.starts = np.flatnonzero(np.concatenate(([True], changes)))
@@ -299,7 +319,7 @@ def _star_pairs(lists: DataFrame, percent: int, first: bool) -> DataFrame:
     return _enough_shared(counted, percent)
 
 
-def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different components that share T - L short lists or more.
 
     Of two components the smaller one's sets search the other's, so a search sees all lists that a pair shares.  One
@@ -310,8 +330,10 @@ def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
     def spread(table: pa.Table) -> pa.Table:
         own, rows = _Lists(table), []
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(own.sets), -1)[own.order]
         for place in np.flatnonzero(~own.main).tolist():
             others = np.arange(own.run_ends[place], own.ends[place])
+            others = others[may_be_similar(sketches[place], own.n[place], sketches[others], own.n[others], percent)]
             others = others[np.argsort(own.sets[others])]
             parts = own.sets[others] % ranges
             rows += [(own.sets[place], own.n[place], part, own.sets[x].tobytes(), own.n[x].tobytes())
@@ -320,7 +342,7 @@ def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
         kinds = [pa.int64()] * 3 + [pa.binary()] * 2
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "n_a", "part", "sets", "sizes"])
 
-    searches = (lists.groupBy(F.shiftright("list", 32)).applyInArrow(spread, "a long, n_a long, part long, sets binary, sizes binary")
+    searches = (lists.join(classes.select("set_id", "sketch"), "set_id").groupBy(F.shiftright("list", 32)).applyInArrow(spread, "a long, n_a long, part long, sets binary, sizes binary")
                 .groupBy("a", "n_a", "part").agg(F.collect_list("sets").alias("lists"), F.collect_list("sizes").alias("sizes")))
 
     def search(batches):
@@ -366,7 +388,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     bucket_bits = min(16, max(6, int(total // KEYS_PER_BUCKET).bit_length()))
     classes = stored(described.where("set_id is not null and id is not null")
-                          .groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n")))
+                          .groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch")))
 
     spark = documents.sparkSession
     bitmap = spark.sparkContext.broadcast(_common_shingles(texts, length, bucket_bits, common))
@@ -377,7 +399,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     links = stored(_verified(pairs, full, percent))
     lists = _with_components(lists, links)
     links = stored(links.unionByName(_verified(_star_pairs(lists, percent, False), full, percent)))
-    pairs = stored(_remaining_pairs(_with_components(lists, links), percent))
+    pairs = stored(_remaining_pairs(_with_components(lists, links), classes, percent))
     unseen = stored(_ends(pairs).join(full, "set_id", "left_anti"))
     if not unseen.isEmpty():
         full = full.unionByName(_full_sets(unseen, texts, classes, length))
