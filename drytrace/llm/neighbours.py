@@ -4,12 +4,16 @@ A neighbour graph is started from vectors that fall on the same side of some ran
 neighbours of a vector are compared with each other, since a neighbour's neighbour is likely to be one too.  Every list
 keeps its best members only; where such a list is full of links, the vector may have more.  So all links found are
 joined into groups, the lists are enlarged to the whole group, and each group is compared exactly, block by block.
-A sample of vectors is compared with all others to audit the recall; if it is short, the search goes on with longer
+A pair without further neighbours is found by the planes alone, so there are as many sets of planes as such a pair needs.
+A sample of vectors is compared with all others to audit the recall; while it is short, the search goes on with longer
 lists and new planes.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,7 +25,11 @@ from drytrace.session import cut_lineage
 CHUNK = 256
 BLOCK = 1024
 TABLES = 6
-AUDIT_VECTORS = 256
+MOST_TABLES = 64
+#: The audit takes more vectors until so many of them have links, but no more than ``FEW_LINKS``, or the last size is reached.
+AUDIT_SIZES = (1024, 4096, 16384)
+AUDIT_LINKED = 400
+FEW_LINKS = 50
 EDGES = "a long, b long, cosine double"
 
 
@@ -71,15 +79,26 @@ def unit_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Data
     return rows.mapInArrow(normalise, "id long, unit binary")
 
 
-def _start(units: DataFrame, n: int, k: int, seed: int) -> DataFrame:
-    """First neighbours: partners on the same side of random planes, compared in chunks of bounded size."""
+def plane_tables(bits: int, threshold: float, recall: float) -> int:
+    """How many sets of ``bits`` random planes put two vectors at the threshold on one side at least once, with chance ``recall``."""
+    together = (1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi) ** bits
+    needed = math.log(1 - min(recall, 0.9999)) / math.log1p(-together) if 0 < together < 1 else 1 if together else MOST_TABLES
+    return max(TABLES, min(math.ceil(needed), MOST_TABLES))
+
+
+def _start(units: DataFrame, n: int, k: int, seed: int, threshold: float, recall: float) -> DataFrame:
+    """First neighbours: partners on the same side of random planes, compared in chunks of bounded size.
+
+    The first ``TABLES`` sets of planes give the ``k`` best partners, further ones only those that are linked.
+    """
     bits = max(0, int(n // 64).bit_length() - 1)
+    tables = plane_tables(bits, threshold, recall)
 
     def place(batches):
         for batch in batches:
             x = _matrix(batch.column("unit"))
-            for table in range(TABLES):
-                planes = np.random.default_rng(seed * TABLES + table).standard_normal((x.shape[1], bits))
+            for table in range(tables):
+                planes = np.random.default_rng(seed * MOST_TABLES + table).standard_normal((x.shape[1], bits))
                 side = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), table, np.int32)), pa.array(side), batch.column("id"), batch.column("unit")],
                                                  ["table", "side", "id", "unit"])
@@ -89,7 +108,9 @@ def _start(units: DataFrame, n: int, k: int, seed: int) -> DataFrame:
     chunked = placed.join(chunks, ["table", "side"]).withColumn("chunk", F.pmod(F.xxhash64("id", "table"), "chunks"))
 
     def compare(group: pa.Table) -> pa.Table:
-        return pa.table(_edges(*_nearest(group["id"].to_numpy(), _matrix(group["unit"]), k)))
+        a, b, cosine = _nearest(group["id"].to_numpy(), _matrix(group["unit"]), k)
+        wanted = cosine >= (threshold if group["table"][0].as_py() >= TABLES else -2)
+        return pa.table(_edges(a[wanted], b[wanted], cosine[wanted]))
 
     return chunked.select("table", "side", "chunk", "id", "unit").groupBy("table", "side", "chunk").applyInArrow(compare, EDGES)
 
@@ -118,20 +139,54 @@ def _descend(graph: DataFrame, units: DataFrame, k: int) -> DataFrame:
     return lists.mapInArrow(compare, EDGES)
 
 
-def _audit(units: DataFrame, threshold: float) -> DataFrame:
-    """All links of a sample of vectors, found by comparing it with every vector."""
-    sample = units.select("id", "unit").orderBy(F.xxhash64("id")).limit(AUDIT_VECTORS).collect()
+def _audit(units: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Links of a sample of vectors, found by comparing it with every vector: ``a``, ``b``, and whether ``a`` has ``few`` links.
+
+    Vectors with more than ``FEW_LINKS`` links give some of them.
+    """
+    sample = units.select("id", "unit").orderBy(F.xxhash64("id")).limit(size).collect()
     ids, matrix = np.array([r.id for r in sample]), np.frombuffer(b"".join(bytes(r.unit) for r in sample), np.float64).reshape(len(sample), -1)
     shared = units.sparkSession.sparkContext.broadcast((ids, matrix))
 
     def compare(batches):
         ids, matrix = shared.value
+        counts, partners = np.zeros(len(ids), np.int64), {}
         for batch in batches:
-            own, cosine = batch.column("id").to_numpy(), _matrix(batch.column("unit")) @ matrix.T
-            row, query = np.nonzero((cosine >= threshold) & (own[:, None] != ids[None, :]))
-            yield pa.RecordBatch.from_pydict(_edges(ids[query], own[row], cosine[row, query]))
+            every, vectors = batch.column("id").to_numpy(), _matrix(batch.column("unit"))
+            for at in range(0, len(every), CHUNK):
+                own = every[at:at + CHUNK]
+                query, row = np.nonzero((matrix @ vectors[at:at + CHUNK].T >= threshold) & (ids[:, None] != own[None, :]))
+                counts += np.bincount(query, minlength=len(ids))
+                for q, other in zip(query.tolist(), own[row].tolist()):
+                    known = partners.setdefault(q, [])
+                    if len(known) < FEW_LINKS:
+                        known.append(other)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[list(partners)], pa.int64()), pa.array(counts[list(partners)], pa.int64()),
+                                          pa.array(list(partners.values()), pa.list_(pa.int64()))], ["a", "links", "partners"])
+
+    found = units.select("id", "unit").mapInArrow(compare, "a long, links long, partners array<long>")
+    return (found.groupBy("a").agg((F.sum("links") <= FEW_LINKS).alias("few"), F.flatten(F.collect_list("partners")).alias("partners"))
+            .select("a", "few", F.explode(F.slice("partners", 1, FEW_LINKS)).alias("b")))
+
+
+def _audited_links(units: DataFrame, n: int, threshold: float) -> DataFrame:
+    """An audit that holds enough vectors with few links, as far as the table has them."""
+    for size in AUDIT_SIZES:
+        audited = cut_lineage(_audit(units, threshold, size))
+        if size >= n or audited.where("few").select("a").distinct().count() >= AUDIT_LINKED:
+            break
+    return audited
+
 
-    return units.select("id", "unit").mapInArrow(compare, EDGES)
+def audited_recall(audited: DataFrame, components: DataFrame) -> float:
+    """Share of an audited vector's links that lie within a group, averaged over vectors.
+
+    Vectors with few links and those of large groups are averaged apart, and the lower figure counts; 1 without any link.
+    """
+    found = (audited.join(components.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+             .join(components.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left"))
+    shares = found.groupBy("few", "a").agg(F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double")).alias("share"))
+    return min((r.share for r in shares.groupBy("few").agg(F.avg("share").alias("share")).collect()), default=1.0)
 
 
 def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
@@ -157,39 +212,35 @@ def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
 
 
 def similar_groups(vectors: DataFrame, threshold: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", neighbours: int = 10,
-                   passes: int = 3, recall: float = 0.98, rounds: int = 4) -> DataFrame:
+                   passes: int = 3, recall: float = 0.98, rounds: int = 12) -> DataFrame:
     """Link vectors with a cosine of ``threshold`` or more, in double precision.
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked directly), ``component_id`` (smallest id
     reachable by links, its own included) and ``kept`` (whether that is its own).  Unusable vectors (see
     ``unit_vectors``) link with nothing.  Rows that repeat an id with equal vectors count as copies of each other.
-    The search is approximate: it stops when ``recall`` of the audited links lie within a group, or after ``rounds``.
+    The search is approximate: it goes on until ``audited_recall`` reaches ``recall``, and warns if ``rounds`` don't suffice.
     """
     rows = cut_lineage(unit_vectors(vectors, id_column, vector_column))
     units = cut_lineage(rows.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     n = units.count()
-    audited = cut_lineage(_audit(units, threshold)) if n > 1 else None
-    links, graph = None, None
+    audited = _audited_links(units, n, threshold) if n > 1 else None
+    links, graph, reached = None, None, 0.0
     for turn in range(rounds if n > 1 else 0):
-        k = neighbours << turn
-        found = cut_lineage(_start(units, n, k, turn))
+        k = neighbours << min(turn, 3)
+        found = cut_lineage(_start(units, n, k, turn, threshold, recall))
         graph = cut_lineage(_best(found if graph is None else graph.unionByName(found), k))
         close = found.where(F.col("cosine") >= threshold)
         for _ in range(passes):
             found = cut_lineage(_descend(graph, units, k))
-            better = cut_lineage(_best(graph.unionByName(found), k))
+            graph = cut_lineage(_best(graph.unionByName(found), k))
             close = close.unionByName(found.where(F.col("cosine") >= threshold))
-            changed = better.join(graph, ["a", "b"], "left_anti").where(F.col("cosine") >= threshold).count()
-            graph = better
-            if not changed:
-                break
         links = close.select("a", "b") if links is None else links.unionByName(close.select("a", "b"))
-        components = connected_components(links)
-        in_one = (audited.join(components.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-                  .join(components.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left"))
-        total, together = in_one.agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first()
-        if together >= recall * total:
+        reached = audited_recall(audited, connected_components(links))
+        if reached >= recall:
             break
+    else:
+        if n > 1:
+            warnings.warn(f"similar vectors: {reached:.1%} of the audited links were found after {rounds} rounds, {recall:.1%} were asked for", stacklevel=2)
     if n > 1:
         components = connected_components(links.unionByName(audited.select("a", "b")))
         members = components.withColumnRenamed("node", "id").join(units, "id")
