@@ -2,7 +2,8 @@
 
 Each source's documents are put in random but repeatable order and cut into blocks of equal numbers of words.  The mix
 is a sequence of slots of one block each.  Slot i takes the fractional part of i times the golden ratio and looks up
-which source's share of the cumulative weights holds that point, so every stretch of the mix comes close to the targets.
+which source's share of all slots holds that point, so every stretch of the mix comes close to the targets.  A small
+source has shorter blocks and so more slots for the same target.
 The n-th slot of a source takes its n-th block and starts again after the last one.
 """
 
@@ -75,14 +76,16 @@ def mix_schedule(documents: DataFrame, id_column: str, text_column: str, source_
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, min(block_words, total // 100_000))
 
-    bound = F.sum("target").over(Window.orderBy("number"))
-    shares = sources.where("target > 0").withColumn("high", bound).withColumn("all", F.sum("target").over(Window.partitionBy()))
-    shares = (shares.select("number", "source_size", (F.lag("high", 1, 0.0).over(Window.orderBy("number")) / F.col("all")).alias("low"),
-                            (F.col("high") / F.col("all")).alias("high"))
-              .withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block))))
+    drawn = (sources.where("target > 0").withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block)))
+             .withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size")))
+    n_slots = round(drawn.agg(F.sum("slots")).first()[0] or 0)
+    shares = (drawn.withColumn("high", F.sum("slots").over(Window.orderBy("number")))
+              .withColumn("all", F.sum("slots").over(Window.partitionBy())))
+    shares = (shares.select("number", "blocks", (F.lag("high", 1, 0.0).over(Window.orderBy("number")) / F.col("all")).alias("low"),
+                            (F.col("high") / F.col("all")).alias("high")))
     by_bin = shares.withColumn("bin", F.explode(F.sequence(F.floor(F.col("low") * BINS), F.floor(F.col("high") * BINS))))
     point = F.col("slot") * F.lit(GOLDEN) % 1
-    slots = (documents.sparkSession.range(round(total / block)).withColumnRenamed("id", "slot").withColumn("point", point)
+    slots = (documents.sparkSession.range(n_slots).withColumnRenamed("id", "slot").withColumn("point", point)
              .withColumn("bin", F.floor(F.col("point") * BINS)).join(by_bin, "bin").where("low <= point and point < high"))
     ranked = preceding_total(slots, "number", F.shiftright("slot", 16), ["slot"], F.lit(1), "rank")
     # A point set is even up to a few points, so a source at its limit may be drawn once or twice too often.
