@@ -30,11 +30,15 @@ BASE_KINDS = (
     SecretKind("access", r"AKIA[A-Z0-9]+", least_match=18),
     SecretKind("hex", r"[0-9a-f]{16,}"),
 )
+#: From the BEGIN line of a private key through its END line; without one, through the header fields and base64 lines that
+#: follow.  Line breaks may also be written as ``\\n``.  Possessive repeats keep long texts from using up the stack.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+(?!-)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[rn])++[A-Za-z-]++:\x20[^\r\n\\]*+)*+(?:(?:\s|\\[rn])++[A-Za-z0-9+/]{16,}+=*+)*+(?:(?:\s|\\[rn])++[A-Za-z0-9+/]++={1,2}+)?+)")
 #: Kinds found beside the base ones: prefixes that code hosts and chat services give their tokens, and private keys.
 MORE_KINDS = (
     SecretKind("forge", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretKind("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretKind("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretKind("key", PRIVATE_KEY),
 )
 REPLACEMENT = "[secret]"
 
