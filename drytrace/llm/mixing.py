@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drytrace.llm.stored import stored
 from drytrace.session import cut_lineage
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -63,15 +64,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     return sources.withColumn("target", F.least(F.col("most").cast("double"), per_weight * F.col("weight"))).drop("most")
 
 
-def mix_schedule(documents: DataFrame, id_column: str, text_column: str, source_column: str, block_words: int,
+def mix_schedule(documents: DataFrame, row: Column, id_column: str, text_column: str, source_column: str, block_words: int,
                  most_passes: int) -> tuple[DataFrame, DataFrame]:
-    """The documents with their sizes and targets, and the pieces of them that the mix takes.
+    """The documents with their sizes and targets, and the pieces of them that the mix takes; ``row`` tells documents apart.
 
     A piece is the part of a document in one block: ``slot`` (its place in the mix), ``pass`` (how often the source had
-    been used up before), ``document``, and the range of words from ``word`` on, ``words`` long.
+    been used up before), ``row``, and the range of words from ``word`` on, ``words`` long.
     """
-    sized = documents.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-    sized = cut_lineage(sized.groupBy("id", "source").agg(F.max("size").alias("size")))
+    sized = documents.select(row.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    sized = cut_lineage(sized)
     sources = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), most_passes=most_passes))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, min(block_words, total // 100_000))
@@ -93,8 +94,8 @@ def mix_schedule(documents: DataFrame, id_column: str, text_column: str, source_
              .where(F.col("pass") < most_passes))
 
     numbered = cut_lineage(sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-                           .select("id", "source", "size", "source_size", "target", "number").withColumn("draw", F.xxhash64("id")))
-    placed = preceding_total(numbered.where("size > 0"), "number", F.shiftright("draw", 52), ["draw", "id"], F.col("size"), "start")
+                           .select("row", "id", "size", "source_size", "target", "number").withColumn("draw", F.xxhash64(F.coalesce("id", "row"))))
+    placed = preceding_total(numbered.where("size > 0"), "number", F.shiftright("draw", 52), ["draw", "id", "row"], F.col("size"), "start")
     placed = placed.withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block)))
 
     def block_of(place: Column) -> Column:
@@ -106,7 +107,7 @@ def mix_schedule(documents: DataFrame, id_column: str, text_column: str, source_
     pieces = (placed.withColumn("block", F.explode(F.sequence(F.greatest(block_of(F.col("start")) - 1, F.lit(0)), block_of(F.col("start") + F.col("size")))))
               .withColumn("from", F.greatest("start", first_word(F.col("block"))))
               .withColumn("words", F.least(F.col("start") + F.col("size"), first_word(F.col("block") + 1)) - F.col("from"))
-              .where("words > 0").select("number", "block", "id", "source", "size", (F.col("from") - F.col("start")).alias("word"), "words"))
+              .where("words > 0").select("number", "block", "row", "size", (F.col("from") - F.col("start")).alias("word"), "words"))
     return numbered, taken.join(pieces, ["number", "block"])
 
 
@@ -114,12 +115,12 @@ def mixed_amounts(documents: DataFrame, id_column: str = "doc_id", text_column:
                   block_words: int = 256, most_passes: int = 3) -> DataFrame:
     """How much of each document the mix takes: the id, ``size``, ``source_size``, ``target`` and ``taken`` (all in words).
 
-    ``target`` is the source's, ``taken`` counts repeats.  Rows equal in id and source are one document.  Documents
-    without words, and all documents of an empty corpus, take part with 0.
+    ``target`` is the source's, ``taken`` counts repeats.  Each row is a document of its own, also without an id.
+    Documents without words take part with 0.
     """
-    numbered, pieces = mix_schedule(documents, id_column, text_column, source_column, block_words, most_passes)
-    taken = pieces.groupBy(F.col("number").alias("_number"), F.col("id").alias("_id")).agg(F.sum("words").alias("taken"))
-    return (numbered.join(taken, (F.col("number") == F.col("_number")) & F.col("id").eqNullSafe(F.col("_id")), "left")
+    numbered, pieces = mix_schedule(documents, F.monotonically_increasing_id(), id_column, text_column, source_column, block_words, most_passes)
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return (numbered.join(taken, "row", "left")
             .select(F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -129,11 +130,12 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     Where a pass ends inside a document, the text of that row holds the taken words only.
     """
-    _, pieces = mix_schedule(documents, id_column, text_column, source_column, block_words, most_passes)
-    rows = (pieces.groupBy("id", "source", "size", "pass").agg(F.min("word").alias("_first"), F.sum("words").alias("_words"))
-            .select(F.col("id").alias("_id"), F.col("source").alias("_source"), (F.col("_words") == F.col("size")).alias("_whole"), "_first", "_words"))
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
+    _, pieces = mix_schedule(numbered, F.col("_row"), id_column, text_column, source_column, block_words, most_passes)
+    rows = (pieces.groupBy("row", "size", "pass").agg(F.min("word").alias("_first"), F.sum("words").alias("_words"))
+            .select(F.col("row").alias("_row"), (F.col("_words") == F.col("size")).alias("_whole"), "_first", "_words"))
     words = F.filter(F.split(F.col(text_column), SPACES), lambda word: word != "")
     cut = F.array_join(F.slice(words, F.col("_first").cast("int") + 1, F.col("_words").cast("int")), " ")
-    return (documents.join(rows, F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & F.col(source_column).eqNullSafe(F.col("_source")))
+    return (numbered.join(rows, "_row")
             .withColumn(text_column, F.when(F.col("_whole"), F.col(text_column)).otherwise(cut))
             .select(*(F.col(f"`{c}`") for c in documents.columns)))
