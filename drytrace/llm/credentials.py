@@ -125,7 +125,8 @@ def redact_secrets(documents: DataFrame, id_column: str = "doc_id", text_column:
     _, single = _scanned(documents, text_column, owner_column, id_column)
     copied = ownership(single.select("hash", "owner", "repository")).where(F.col("n_owners") >= copied_owners)
     live = (single.join(copied, "hash", "left_anti")
-            .groupBy(F.col("repository").alias("_repository")).agg(F.sort_array(F.collect_set("secret"), False).alias("_live")))
+            .groupBy(F.col("repository").alias("_repository")).agg(F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), False)["secret"].alias("_live")))
+    # Longest first, since a secret can hold another one.
     clean = F.aggregate("_live", F.col(text_column), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     return (documents.join(live, F.coalesce(F.col(id_column).cast("string"), F.lit("")) == F.col("_repository"), "left")
             .withColumn(text_column, F.when(F.col("_live").isNotNull(), clean).otherwise(F.col(text_column)))
