@@ -189,10 +189,19 @@ def audited_recall(audited: DataFrame, components: DataFrame) -> float:
     return min((r.share for r in shares.groupBy("few").agg(F.avg("share").alias("share")).collect()), default=1.0)
 
 
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """Every block (component, blocks, block, members) with each block of its component, as ``left`` and ``right``.
+
+    Blocks are sent to their partners by number, so the pairs of one large component are spread over all tasks.
+    """
+    sent = blocks.select("component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("members").alias("left"))
+    return sent.join(blocks.select("component", "block", F.col("members").alias("right")), ["component", "block"]).select("left", "right")
+
+
 def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
     """Exact number of linked vectors for each member of a group (component, id, unit, copies)."""
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = (groups.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).groupBy("component", "block")
+    blocks = (groups.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).groupBy("component", "blocks", "block")
               .agg(F.collect_list(F.struct("id", "copies", "unit")).alias("members")))
     blocks = cut_lineage(blocks)
 
@@ -207,8 +216,7 @@ def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
                 links.append(linked @ right.field("copies").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (ids, links)], ["id", "links"])
 
-    return (blocks.select("component", F.col("members").alias("left")).join(blocks.select("component", F.col("members").alias("right")), "component")
-            .select("left", "right").mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")))
+    return block_pairs(blocks).mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def similar_groups(vectors: DataFrame, threshold: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", neighbours: int = 10,
