@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drytrace.llm import archives, byte_pairs, credentials, language, licenses, mixing, neighbours, quality, similarity_join, token_counts
+from drytrace.llm import (
+    archives, byte_pairs, credentials, language, licenses, mixing, neighbours, quality, repeated_passages, similarity_join, token_counts,
+)
 from drytrace.sources.tables import load
 
 
@@ -61,6 +63,12 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     return token_counts.count_tokens(load(spark, folder, "documents"), byte_pairs.vocabulary_path(tokenizers, "word_bpe_49k.json"))
 
 
+def passages_kept_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document loses because an earlier one holds the same 50 words in a row, and a digest of the rest."""
+    kept = repeated_passages.drop_repeated_passages(load(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_groups_kept(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates (the smallest id), with the input's columns.
 
