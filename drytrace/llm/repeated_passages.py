@@ -77,17 +77,17 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _pack(texts: DataFrame, window: int) -> DataFrame:
     """The words of each stretch as one string; those of crowded buckets as one digest for each window."""
-    kinds = f"id {dict(texts.dtypes)['id']}, row long, first long, bucket long, packed binary, crowded boolean"
+    kinds = f"id {dict(texts.dtypes)['id']}, row long, first long, bucket long, packed binary, parts long"
 
     def pack(batches):
         for batch in batches:
             text, stretches = batch.column("text").cast(pa.binary()), batch.column("stretches")
-            source, first, bucket, packed, crowded = [], [], [], [], []
+            source, first, bucket, packed, parts = [], [], [], [], []
             for i in range(len(batch)):
                 words = text[i].as_py().split()
                 for s in stretches[i].as_py():
                     at, count = s["first"], s["windows"]
-                    if s["crowded"]:
+                    if s["parts"]:
                         packed += [hashlib.md5(b" ".join(words[k:k + window])).digest() for k in range(at, at + count)]
                         first += range(at, at + count)
                     else:
@@ -96,11 +96,11 @@ def _pack(texts: DataFrame, window: int) -> DataFrame:
                         count = 1
                     source += [i] * count
                     bucket += [s["bucket"]] * count
-                    crowded += [s["crowded"]] * count
+                    parts += [s["parts"]] * count
             taken = pa.array(source, pa.int64())
             columns = [batch.column("id").take(taken), batch.column("row").take(taken), pa.array(first, pa.int64()), pa.array(bucket, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), pa.array(crowded, pa.bool_())],
-                                             ["id", "row", "first", "bucket", "packed", "crowded"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), pa.array(parts, pa.int64())],
+                                             ["id", "row", "first", "bucket", "packed", "parts"])
 
     return texts.mapInArrow(pack, kinds)
 
@@ -181,14 +181,23 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", window: int
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("row"), "text").where("id is not null and text is not null")
     stretches = stored(_stretches(texts, window))
     shared = (stretches.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-              .where("low < high").select("bucket", (F.col("n") > crowded).alias("crowded")))
-    wanted = stretches.join(shared, "bucket").groupBy("id", "row").agg(F.collect_set(F.struct("first", "windows", "bucket", "crowded")).alias("stretches"))
+              .where("low < high").select("bucket", F.when(F.col("n") > crowded, F.expr(f"1 + n div {max(crowded, 1)}")).otherwise(0).alias("parts")))
+    wanted = stretches.join(shared, "bucket").groupBy("id", "row").agg(F.collect_set(F.struct("first", "windows", "bucket", "parts")).alias("stretches"))
     packed = stored(_pack(texts.join(wanted, ["id", "row"]), window))
-    few = _sorted_bucket_spans(packed.where("not crowded"), window)
-    many = packed.where("crowded").select("id", "row", "first", "packed")
-    holders = many.groupBy("packed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("packed", "low")
-    many = many.join(holders, "packed").where("id > low").select("id", "row", F.col("first").alias("begin"), (F.col("first") + window).alias("end"))
-    return few.unionByName(many)
+    few = _sorted_bucket_spans(packed.where("parts = 0"), window)
+    many = packed.where("parts > 0").select("id", "row", "first", "packed", F.expr("pmod(xxhash64(id), parts)").alias("part"))
+    return few.unionByName(_shared_windows(many).select("id", "row", F.col("first").alias("begin"), (F.col("first") + window).alias("end")))
+
+
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows (by digest, ``packed``) that also lie in a document with a smaller id.
+
+    A digest's rows are dealt out by ``part``, so a window that very many documents share is spread over many tasks.
+    """
+    parts = windows.groupBy("packed", "part").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    whole = parts.groupBy("packed").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("part").alias("parts"))
+    holders = whole.where("low < high").select("packed", "low", F.explode("parts").alias("part"))
+    return windows.join(holders, ["packed", "part"]).where("id > low")
 
 
 def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
