@@ -30,7 +30,6 @@ from drytrace.session import cut_lineage, scratch_path
 LINE_END = b"\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, path string, offset long, length long"
-FILE_BYTES = 128 << 20
 READ_AHEAD = 1 << 20
 
 
@@ -100,12 +99,15 @@ def _write_whole(folder: str, name: str, write) -> str:
     return f"{folder}/{name}"
 
 
-def write_streams(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Write pages (page_id, url, html, digest, refers_to) as archives of one gzip stream each; returns their paths."""
+def write_streams(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", level: int = 6) -> DataFrame:
+    """Write pages (page_id, url, html, digest, refers_to) as archives of one gzip stream each, one for each partition.
+
+    Returns the archives' paths.
+    """
 
     def write(batches):
         def fill(out):
-            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1, mtime=0) as packed:
+            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=level, mtime=0) as packed:
                 for batch in batches:
                     for page_id, url, html, digest, refers_to in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to"))):
                         digest = base64.b32encode(bytes.fromhex(digest.as_py())).decode()
@@ -184,12 +186,13 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Add ``digest`` (hexadecimal SHA-1 of the payload) and ``refers_to``, the largest page_id with an equal payload.
 
     ``refers_to`` is null for that page itself, for pages without an id and for payloads of fewer than ``least_bytes``.
+    Pages may share an id; each row stays and follows its own payload.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     narrow = pages.where(F.coalesce(F.octet_length("html"), F.lit(0)) >= least_bytes).select("page_id", "digest")
     repeated = narrow.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = narrow.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    revisits = narrow.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
@@ -198,10 +201,6 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     One row per page, see ``read_indexed``.  A null html is an empty payload.  The archives lie in the shared
     checkpoint folder.
     """
-    spark = pages.sparkSession
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    folder = scratch_path(spark, "archives")
-    files = max(spark.sparkContext.defaultParallelism, -(-total // FILE_BYTES))
-    streams = cut_lineage(write_streams(with_revisits(pages).repartition(files), f"{folder}/streams"))
-    index = cut_lineage(normalise(streams, f"{folder}/records"))
-    return read_indexed(index)
+    folder = scratch_path(pages.sparkSession, "archives")
+    streams = cut_lineage(write_streams(with_revisits(pages), f"{folder}/streams"))
+    return read_indexed(cut_lineage(normalise(streams, f"{folder}/records")))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary expects texts to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 700_000
+#: What the memo of one worker may take, and what an entry takes besides its characters.
+MEMO_BYTES, ENTRY_BYTES = 32 << 20, 220
 
 
 class PerfectHash:
@@ -67,6 +68,7 @@ class BytePairCodec(dict):
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self.taken = 0
         with open(path, "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
         self.words = [base64.b64decode(word) for word, _ in entries]
@@ -80,8 +82,10 @@ class BytePairCodec(dict):
         word = piece.encode()
         at = self.whole.find(word)
         ids = str(self.ids[at]) if self.words[at] == word else " ".join(map(str, self.merge(word)))
-        if len(self) >= MEMO_PIECES:
+        self.taken += ENTRY_BYTES + len(piece) + len(ids)
+        if self.taken > MEMO_BYTES:
             self.clear()
+            self.taken = 0
         self[piece] = ids
         return ids
 

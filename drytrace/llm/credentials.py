@@ -56,9 +56,10 @@ def _spans(text: Column, kind: SecretKind, order: int) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
     starts = F.aggregate(lengths, start, lambda done, x: F.struct(
         (done["at"] + x["gap"] + x["match"]).alias("at"), F.array_append(done["starts"], done["at"] + x["gap"]).alias("starts")))["starts"]
-    found = F.transform(matches, lambda match, i: F.struct(
-        F.get(starts, i).alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
-        (F.get(starts, i) + F.length(match)).alias("end"), F.get(secrets, i).alias("secret")))
+    # Zipped, since an expression within the function would be computed again for every match.
+    found = F.transform(F.arrays_zip(starts.alias("start"), matches.alias("match"), secrets.alias("secret")), lambda x: F.struct(
+        x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
+        (x["start"] + F.length(x["match"])).alias("end"), x["secret"].alias("secret")))
     found = F.filter(found, lambda x: (x["end"] - x["start"] >= kind.least_match) & (F.length(x["secret"]) >= kind.least_secret))
     return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(
         "array<struct<start:int,order:int,kind:string,end:int,secret:string>>"))
