@@ -64,6 +64,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     return sources.withColumn("target", F.least(F.col("most").cast("double"), per_weight * F.col("weight"))).drop("most")
 
 
+def block_of(place: str, size: str = "source_size", blocks: str = "blocks") -> Column:
+    """The block of word ``place`` when ``size`` words make ``blocks`` blocks, the first ones a word longer where needed.
+
+    The arguments are SQL expressions of whole numbers.  No product exceeds the size, so sources of any size fit.
+    """
+    edge = f"({size} % {blocks}) * ({size} div {blocks} + 1)"
+    return F.expr(f"if({place} < {edge}, ({place}) div ({size} div {blocks} + 1), {size} % {blocks} + ({place} - {edge}) div ({size} div {blocks}))")
+
+
+def first_word(block: str, size: str = "source_size", blocks: str = "blocks") -> Column:
+    """The first word of a block, see ``block_of``."""
+    return F.expr(f"({block}) * ({size} div {blocks}) + least({block}, {size} % {blocks})")
+
+
 def mix_schedule(documents: DataFrame, row: Column, id_column: str, text_column: str, source_column: str, block_words: int,
                  most_passes: int) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes and targets, and the pieces of them that the mix takes; ``row`` tells documents apart.
@@ -77,7 +91,7 @@ def mix_schedule(documents: DataFrame, row: Column, id_column: str, text_column:
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, min(block_words, total // 100_000))
 
-    drawn = (sources.where("target > 0").withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block)))
+    drawn = (sources.where("target > 0").withColumn("blocks", F.expr(f"(source_size - 1) div {block} + 1"))
              .withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size")))
     n_slots = round(drawn.agg(F.sum("slots")).first()[0] or 0)
     shares = (drawn.withColumn("high", F.sum("slots").over(Window.orderBy("number")))
@@ -96,17 +110,11 @@ def mix_schedule(documents: DataFrame, row: Column, id_column: str, text_column:
     numbered = cut_lineage(sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
                            .select("row", "id", "size", "source_size", "target", "number").withColumn("draw", F.xxhash64(F.coalesce("id", "row"))))
     placed = preceding_total(numbered.where("size > 0"), "number", F.shiftright("draw", 52), ["draw", "id", "row"], F.col("size"), "start")
-    placed = placed.withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block)))
-
-    def block_of(place: Column) -> Column:
-        return F.floor(place * F.col("blocks") / F.col("source_size"))
-
-    def first_word(number: Column) -> Column:
-        return F.ceil(number * F.col("source_size") / F.col("blocks"))
+    placed = placed.withColumn("blocks", F.expr(f"(source_size - 1) div {block} + 1"))
 
-    pieces = (placed.withColumn("block", F.explode(F.sequence(F.greatest(block_of(F.col("start")) - 1, F.lit(0)), block_of(F.col("start") + F.col("size")))))
-              .withColumn("from", F.greatest("start", first_word(F.col("block"))))
-              .withColumn("words", F.least(F.col("start") + F.col("size"), first_word(F.col("block") + 1)) - F.col("from"))
+    pieces = (placed.withColumn("block", F.explode(F.sequence(block_of("start"), block_of("start + size - 1"))))
+              .withColumn("from", F.greatest("start", first_word("block")))
+              .withColumn("words", F.least(F.col("start") + F.col("size"), first_word("block + 1")) - F.col("from"))
               .where("words > 0").select("number", "block", "row", "size", (F.col("from") - F.col("start")).alias("word"), "words"))
     return numbered, taken.join(pieces, ["number", "block"])
 
