@@ -11,6 +11,7 @@ import base64
 import hashlib
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drytrace.llm.workers import tidy
+
 #: How the vocabulary expects texts to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What the memo of one worker may take, and what an entry takes besides its characters.
-MEMO_BYTES, ENTRY_BYTES = 32 << 20, 220
+MEMO_BYTES, ENTRY_BYTES = 64 << 20, 220
 
 
 class PerfectHash:
@@ -130,17 +133,24 @@ def vocabulary_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that the results of few texts are held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode_documents(documents: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text: the id column and ``ids`` (array of int, empty for null and empty texts)."""
 
     def encode(batches):
         ids_of = codec(path).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.fromstring(ids_of(t), np.int32, sep=" ") if (t := text.as_py()) else [] for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32()))], [id_column, "ids"])
 
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(encode, f"`{id_column}` long, ids array<int>"))
+            .mapInArrow(tidy(encode), f"`{id_column}` long, ids array<int>"))
 
 
 def decode_documents(encoded: DataFrame, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -153,7 +163,7 @@ def decode_documents(encoded: DataFrame, path: str, id_column: str = "doc_id") -
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], [id_column, "text"])
 
     return (encoded.select(F.col(id_column).cast("long").alias("id"), "ids")
-            .mapInArrow(decode, f"`{id_column}` long, text string"))
+            .mapInArrow(tidy(decode), f"`{id_column}` long, text string"))
 
 
 def round_trip_digests(documents: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -176,4 +186,4 @@ def round_trip_digests(documents: DataFrame, path: str, id_column: str = "doc_id
                                               pa.array(decoded, pa.string())], [id_column, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return (documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-            .mapInArrow(digest, f"`{id_column}` long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+            .mapInArrow(tidy(digest), f"`{id_column}` long, n_tokens long, ids_sha256 string, decoded_sha256 string"))

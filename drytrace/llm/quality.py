@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from drytrace.llm.boosting import Forest, train
 from drytrace.llm.words import CONTINUATION, IS_SPACE, LEAD_MASK, TextSlice, mixed, slices, span_hasher, spans, window_hashes
+from drytrace.llm.workers import tidy
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -116,7 +117,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, id_column: str
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = (texts.join(F.broadcast(chosen), "id").select("label", "text")
-              .mapInArrow(measure, "label double, features array<double>").collect())
+              .mapInArrow(tidy(measure), "label double, features array<double>").collect())
     if not sample:
         return train(np.empty((0, len(FEATURES))), np.ones(1), DIRECTIONS)
     return train(np.array([r.features for r in sample]), np.array([r.label for r in sample]), DIRECTIONS)
@@ -142,12 +143,12 @@ def judge_quality(documents: DataFrame, model: Forest, id_column: str = "doc_id"
                 "kept": pa.array(~failed & (score >= min_score)), "score": pa.array(score)}
 
     if keep_columns:
-        return documents.mapInArrow(lambda batches: (b.filter(judged(b)["kept"]) for b in batches), documents.schema)
+        return documents.mapInArrow(tidy(lambda batches: (b.filter(judged(b)["kept"]) for b in batches)), documents.schema)
 
     def report(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({id_column: batch.column(id_column), **judged(batch)})
 
     narrow = documents.select(F.col(id_column).cast("long").alias(id_column), text_column)
-    return narrow.mapInArrow(report, f"`{id_column}` long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    return narrow.mapInArrow(tidy(report), f"`{id_column}` long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                                      "n_repeat_words long, base_failed boolean, kept boolean, score double")

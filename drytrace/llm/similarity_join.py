@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from drytrace.llm.components import connected_components
 from drytrace.llm.stored import stored
 from drytrace.llm.words import mixed, shingle_sets, slices
+from drytrace.llm.workers import tidy
 
 BITMAP_BITS = 25
 KEYS_PER_BUCKET = 1 << 21
@@ -101,7 +102,7 @@ def _describe_sets(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(names, mask=sizes == 0),
                                               pa.array(sketches, pa.binary())], ["id", "n_shingles", "set_id", "sketch"])
 
-    return texts.mapInArrow(describe, "id long, n_shingles long, set_id long, sketch binary")
+    return texts.mapInArrow(tidy(describe), "id long, n_shingles long, set_id long, sketch binary")
 
 
 def _common_shingles(texts: DataFrame, length: int, bucket_bits: int, common: int) -> np.ndarray:
@@ -130,7 +131,7 @@ def _common_shingles(texts: DataFrame, length: int, bucket_bits: int, common: in
         bits[often >> np.uint32(32 - BITMAP_BITS + bucket_bits)] = True
         return pa.table({"bucket": table["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    marks = (texts.mapInArrow(count, "bucket int, once binary, keys binary, counts binary")
+    marks = (texts.mapInArrow(tidy(count), "bucket int, once binary, keys binary, counts binary")
              .groupBy("bucket").applyInArrow(mark, "bucket int, bits binary"))
     bitmap = np.zeros((1 << bucket_bits, 1 << (BITMAP_BITS - bucket_bits - 3)), np.uint8)
     for row in marks.collect():
@@ -173,7 +174,7 @@ def _short_lists(texts: DataFrame, length: int, percent: int, bucket_bits: int,
         lists = keys[held].astype(np.int64) | (np.int64(table["bucket"][0].as_py()) << 32)
         return pa.table({"list": lists, "set_id": names[held]})
 
-    return (texts.mapInArrow(post, "bucket int, keys binary, sets binary")
+    return (texts.mapInArrow(tidy(post), "bucket int, keys binary, sets binary")
             .groupBy("bucket").applyInArrow(shared, "list long, set_id long"))
 
 
@@ -223,7 +224,7 @@ def _full_sets(needed: DataFrame, texts: DataFrame, classes: DataFrame, length:
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(names, pa.int64()),
                                               pa.array(sets, pa.binary())], ["first_id", "set_id", "shingles"])
 
-    return stored(texts.mapInArrow(gather, "first_id long, set_id long, shingles binary")
+    return stored(texts.mapInArrow(tidy(gather), "first_id long, set_id long, shingles binary")
                        .join(needed.join(classes, "set_id"), ["set_id", "first_id"]).select("set_id", "shingles"))
 
 
@@ -239,7 +240,7 @@ def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
     return (pairs.join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
             .join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(tidy(probe), "a long, b long"))
 
 
 def _enough_shared(pairs: DataFrame, percent: int) -> DataFrame:
@@ -360,7 +361,7 @@ def _remaining_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> Data
                         found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[], []])], ["a", "b"])
 
-    return searches.mapInArrow(search, "a long, b long")
+    return searches.mapInArrow(tidy(search), "a long, b long")
 
 
 def _with_components(lists: DataFrame, links: DataFrame) -> DataFrame:
