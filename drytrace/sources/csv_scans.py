@@ -1,15 +1,13 @@
 """Reading the lab's raw CSV folders into the stored table shapes.
 
 Each machine folder holds role folders of CSV files (see ``catalog``).  The
-scans read every file of a role with Spark's CSV reader as untyped text, keep
-``source_file`` (relative ``<machine>/<folder>/<file>``) and the 1-based
-``line_no`` (the header is line 1), and align columns **by each file's own
-header**, so files with reordered or extra columns never swap values.  Line
-numbers come from the file split offset and the reader's row order, numbered
-per split and shifted by the row counts of the earlier splits of the same file,
-so a very large file is still numbered in parallel.  Entirely empty lines are
-skipped by the reader and do not count; lines of separators only (``;;``) are
-kept as blank rows.
+scans read every file of a role as untyped text, keep ``source_file``
+(relative ``<machine>/<folder>/<file>``) and the 1-based ``line_no`` (the
+header is line 1), and align columns **by each file's own header**, so files
+with reordered or extra columns never swap values.  Large files are read by
+several tasks, quoted line breaks included (see ``csv_records``).  Blank lines
+are skipped and do not count; lines of separators only (``;;``) are kept as
+blank rows.
 
 Numbers and times stay text here, exactly as in the stored tables; the jobs
 parse them.  ``ISO-8859-1`` stands in for the lab's Windows code page: both
@@ -20,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drytrace.sources.csv_records import csv_records
+
 LAB_ENCODING = "ISO-8859-1"
 
 # Column names and types of each role's table (after ``machine, source_file, line_no``).
@@ -42,65 +42,6 @@ ROLE_COLUMNS: dict[str, dict[str, str]] = {
 LOGGER_POSITIONS = ("Index", "Time", "Temperature_C", "Serial_Number")
 
 
-def _raw_lines(spark: SparkSession, paths: Sequence[str], sep: str, encoding: str, root: str) -> DataFrame:
-    """Every CSV row as an array of text fields with its file, split offset and row order.
-
-    The array is as wide as the line with the most separators, so no field is cut off.
-    """
-    if not paths:
-        raise ValueError("no input files")
-    separators = F.length("value") - F.length(F.replace("value", F.lit(sep), F.lit("")))
-    width = 1 + (spark.read.option("encoding", encoding).text(list(paths)).agg(F.max(separators)).first()[0] or 0)
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    df = (
-        spark.read.schema(schema).option("sep", sep).option("header", False).option("encoding", encoding)
-        .option("mode", "PERMISSIVE").csv(list(paths))
-    )
-    prefix = root.rstrip("/") + "/"
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(F.regexp_replace(decoded, "^file:/*", "/"), "^" + _escape(prefix), "")
-    return df.select(
-        path.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"), F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_f"),
-    )
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
-
-
-def _numbered(raw: DataFrame) -> DataFrame:
-    """Add ``line_no``: 1-based row position within the file, numbered per split in parallel."""
-    within = Window.partitionBy("source_file", "_block").orderBy("_seq")
-    local = raw.withColumn("_i", F.row_number().over(within))
-    sizes = raw.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return local.join(offsets, ["source_file", "_block"]).withColumn(
-        "line_no", (F.col("_offset") + F.col("_i")).cast("long")
-    ).drop("_offset", "_i", "_block", "_seq")
-
-
-def _by_header(lines: DataFrame, columns: dict[str, str], others: str | None = None) -> DataFrame:
-    """Data lines with each requested column taken from the position its file's header names.
-
-    With ``others`` a map of that name holds the text of all columns that were not requested.
-    """
-    headers = lines.where(F.col("line_no") == 1).select("source_file", F.col("_f").alias("_names"))
-    data = lines.where(F.col("line_no") > 1).join(headers, "source_file")
-    out = [F.col("source_file"), F.col("line_no")]
-    for name, kind in columns.items():
-        pos = F.array_position(F.transform("_names", lambda n: F.trim(n)), name)
-        text = F.when(pos > 0, F.element_at("_f", pos.cast("int")))
-        out.append((text if kind == "string" else F.trim(text).cast(kind)).alias(name))
-    if others:
-        cells = F.arrays_zip(F.transform("_names", lambda n: F.trim(n)).alias("name"), F.col("_f").alias("cell"))
-        known = F.array(*map(F.lit, columns))
-        kept = F.filter(cells, lambda x: x["name"].isNotNull() & (x["name"] != "") & ~F.array_contains(known, x["name"]))
-        out.append(F.map_from_entries(kept).alias(others))
-    return data.select(*out)
-
-
 def _with_machine(df: DataFrame) -> DataFrame:
     return df.withColumn("machine", F.split("source_file", "/")[0])
 
@@ -113,16 +54,21 @@ def scan_role(spark: SparkSession, root: str, paths: Sequence[str], role: str, s
     under it (for example the readable paths of ``source_catalog``).  ``others`` names a map
     column for the file columns that the stored table doesn't have.
     """
-    lines = _numbered(_raw_lines(spark, paths, sep, encoding, root))
     if role == "logger":
-        data = lines.where(F.col("line_no") > 1).select(
-            "source_file", "line_no",
-            *[F.element_at("_f", i + 1).alias(c) for i, c in enumerate(LOGGER_POSITIONS)],
-        ).withColumn("Index", F.trim("Index").cast("bigint"))
-        return _with_machine(data).select("machine", "source_file", "line_no", *LOGGER_POSITIONS)
-    cols = ROLE_COLUMNS[role]
-    extra = [others] if others else []
-    return _with_machine(_by_header(lines, cols, others)).select("machine", "source_file", "line_no", *cols, *extra)
+        lines = csv_records(spark, paths, root, sep, encoding)
+        cells = [F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(LOGGER_POSITIONS)]
+        typed = lines.select("source_file", "line_no", *cells).withColumn("Index", F.trim("Index").cast("bigint"))
+        return _with_machine(typed).select("machine", "source_file", "line_no", *LOGGER_POSITIONS)
+    kinds = ROLE_COLUMNS[role]
+    lines = csv_records(spark, paths, root, sep, encoding, tuple(kinds), others=bool(others))
+
+    def typed(place: int, name: str, kind: str):
+        text = F.get("cells", F.lit(place))
+        return (text if kind == "string" else F.trim(text).cast(kind)).alias(name)
+
+    columns = [typed(i, name, kind) for i, (name, kind) in enumerate(kinds.items())]
+    extra = [F.col("others").alias(others)] if others else []
+    return _with_machine(lines).select("machine", "source_file", "line_no", *columns, *extra)
 
 
 def scan_recorder(spark: SparkSession, root: str, paths: Sequence[str], others: str | None = None) -> DataFrame:

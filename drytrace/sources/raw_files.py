@@ -56,9 +56,11 @@ def file_lines(files: DataFrame, role: str, separator: str = ";") -> DataFrame:
     chosen = with_roles(files).where(F.col("readable") & (F.col("role") == role))
     records = chosen.select("machine", F.col("path").alias("source_file"), F.regexp_extract_all("content", F.lit(RECORD), F.lit(1)).alias("records"))
     ended = F.transform("records", lambda r: F.when(r.endswith("\r"), r.substr(F.lit(1), F.length(r) - 1)).otherwise(r))
-    records = records.withColumn("records", F.filter(ended, lambda r: r != ""))
-    lines = records.select("machine", "source_file", _cells(F.get("records", F.lit(0)), separator).alias("names"),
-                           F.posexplode(F.slice("records", F.lit(2), F.size("records"))).alias("at", "record"))
+    records = records.select("machine", "source_file", F.filter(ended, lambda r: r != "").alias("records"))
+    # The header gets a select of its own: beside the explode every line would carry the whole file along.
+    headed = records.select("machine", "source_file", _cells(F.get("records", F.lit(0)), separator).alias("names"),
+                            F.slice("records", F.lit(2), F.greatest(F.size("records"), F.lit(1))).alias("records"))
+    lines = headed.select("machine", "source_file", "names", F.posexplode("records").alias("at", "record"))
     return lines.select("machine", "source_file", (F.col("at") + 2).cast("long").alias("line_no"), "names",
                         _cells(F.col("record"), separator).alias("cells"))
 

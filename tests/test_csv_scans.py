@@ -50,6 +50,35 @@ def test_line_numbers_of_a_large_file_split_over_tasks(spark, scratch):
     assert all(r["line_no"] == r["n_UL"] + 1 for r in rows)
 
 
+def test_quoted_line_breaks_in_files_split_over_tasks(spark, scratch):
+    import csv
+    import random
+
+    draw = random.Random(6)
+    cells = ["", "x", 'say ""no""'.replace('""', '"'), "a,b", "two\nlines", "\n\n", "three\n,\nlines", "é", "x" * 300]
+    paths, expected = [], []
+    for name in ("a.csv", "b.csv"):
+        path = _write(scratch, f"m/datarecorder/{name}", "")
+        names = draw.sample(["status", "alarm_text", "note\nof shift", "air_temp_c"], 4)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            writer = csv.writer(out, lineterminator="\n")
+            writer.writerow(names)
+            for number in range(2, 3000):
+                row = {n: "1.5" if n == "air_temp_c" else draw.choice(cells) for n in names}
+                writer.writerow([row[n] for n in names])
+                out.write("\n" if number % 50 == 0 else "")
+                expected.append((f"m/datarecorder/{name}", number, row["status"] or None, row["alarm_text"] or None, 1.5, row["note\nof shift"] or None))
+        paths.append(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        scanned = csv_scans.scan_recorder(spark, scratch, paths, others="more")
+        rows = scanned.select("source_file", "line_no", "status", "alarm_text", "air_temp_c", scanned.more["note\nof shift"]).collect()
+        assert scanned.rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, rows), key=lambda r: r[:2]) == sorted(expected)
+
+
 def test_catalog_roles_and_failures(spark):
     from drytrace.sources.catalog import source_catalog
 
