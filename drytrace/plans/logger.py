@@ -19,6 +19,7 @@ from drytrace.functions.parsing import LOGGER_TIME_FORMAT, TICK_LABEL_FORMAT, de
 from drytrace.operators.fill import fill_down
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, asof_end_filter, containing_run, parse_intervals
 from drytrace.operators.ordinal import number_rows
+from drytrace.session import cut_lineage, sized_broadcast
 
 ON_DUPLICATE = ("first", "error")
 DAY_SECONDS = 86_400
@@ -78,6 +79,11 @@ def machine_sensors(lines: DataFrame) -> DataFrame:
     )
 
 
+def sensor_dictionary(lines: DataFrame) -> DataFrame:
+    """``machine_sensors``, stored once and broadcast if small: large tables needn't be shuffled by machine to get it."""
+    return sized_broadcast(cut_lineage(machine_sensors(lines)))
+
+
 def _widen(cells: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per (machine, Time): ``sensor_values`` maps every machine sensor to its value or null."""
     wide = cells.groupBy("machine", "Time").agg(
@@ -91,7 +97,7 @@ def _widen(cells: DataFrame, sensors: DataFrame) -> DataFrame:
 def pivot_sensors(logger: DataFrame, on_duplicate: str = "first") -> DataFrame:
     """Long logger lines to one row per machine and time with a value per sensor, before any run filter."""
     lines = logger_lines(logger)
-    return _widen(logger_cells(lines, on_duplicate), machine_sensors(lines))
+    return _widen(logger_cells(lines, on_duplicate), sensor_dictionary(lines))
 
 
 def in_run_cells(logger: DataFrame, run_protocols: DataFrame, attach: bool = False,
@@ -110,7 +116,7 @@ def logger_run_table(logger: DataFrame, run_protocols: DataFrame,
     """
     lines = logger_lines(logger)
     cells = asof_end_filter(logger_cells(lines), parse_intervals(run_protocols), time="Time", bin_seconds=bin_seconds)
-    return _widen(cells, machine_sensors(lines))
+    return _widen(cells, sensor_dictionary(lines))
 
 
 def logger_run_sensor_stats(logger: DataFrame, run_protocols: DataFrame,
@@ -194,8 +200,8 @@ def recorder_logger_asof(readings: DataFrame, logger: DataFrame) -> DataFrame:
     null when the sensor has no earlier cell.
     """
     lines = logger_lines(logger)
-    sensors = machine_sensors(lines).select("machine", F.explode("sensors").alias("sensor"))
-    expanded = readings.select("machine", "source_file", "line_no", "Timestamp").join(sensors, "machine")
+    rows = readings.select("machine", "source_file", "line_no", "Timestamp")
+    expanded = rows.join(sensor_dictionary(lines), "machine").withColumn("sensor", F.explode("sensors")).drop("sensors")
     cells = logger_cells(lines).where(F.col("value").isNotNull())
     left = expanded.select(
         "machine", "sensor", F.col("Timestamp").alias("_t"), F.lit(1).alias("_kind"), "source_file", "line_no",

@@ -1,15 +1,13 @@
 """Written outputs: per-machine result files, their strict read-back, refreshes and incremental merges.
 
-Outputs are partitioned folders (``machine=<name>`` or ``source_file=<path>``)
-written with dynamic partition overwrite: a write replaces exactly the
-partitions present in the new data and leaves every other partition as it
-was.  Spark stages the new files and swaps partitions at commit, so a job that
-fails midway can simply be run again.
+Refreshes and merges write result folders with a manifest (``drytrace.sources.releases``): they replace what they
+cover in one step, also by nothing, and leave the rest as it was.  A job that fails midway can simply be run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,8 @@ from drytrace.operators.intervals import DEFAULT_BIN_SECONDS
 from drytrace.plans.alignment import labelled_recorder_readings, recorder_run_readings
 from drytrace.plans.logger import logger_ingest, logger_run_table, plot_series, unserialled_lines
 from drytrace.plans.reports import recorder_ingest
-from drytrace.session import sized_broadcast
+from drytrace.session import cut_lineage, sized_broadcast
+from drytrace.sources.releases import publish, published, valid_runs
 from drytrace.sources.sinks import read_machine_csv, read_wide_csv, write_machine_csv, write_machine_table, write_wide_csv
 from drytrace.sources.tables import REQUIRED_COLUMNS, Tables, require_columns
 
@@ -54,26 +53,27 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
                             bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Rebuild the recorder, logger and labelled outputs of the listed machines (default: all).
 
-    Each output is a folder partitioned by machine; only the listed machines'
-    partitions are replaced.  All inputs are checked before anything is
-    written.  The count of logger lines left without a serial is stored beside
-    them (``logger_unserialled``).  Returns one row per listed machine and
-    output with the row count now stored for it.
+    Each output is a result folder (see ``drytrace.sources.releases``) in which
+    only the listed machines' parts are replaced, by nothing if a machine has
+    no rows any more.  All inputs are checked before anything is written.  The
+    count of logger lines left without a serial is stored beside them
+    (``logger_unserialled``).  Returns one row per listed machine and output
+    with the row count now stored for it.
     """
     for name in ("machines", "run_protocols", "recorder_readings", "logger_readings", "weighing_sheets"):
         require_columns(getattr(t, name), REQUIRED_COLUMNS[name], name)
     listed = _listed_machines(t, machines)
     root = out_root.rstrip("/")
     order = ("Timestamp", "source_file", "line_no")
-    write_machine_csv(recorder_run_readings(t, bin_seconds).join(listed, "machine", "left_semi"),
-                      f"{root}/recorder_runs", sort_by=order)
-    write_machine_csv(labelled_recorder_readings(t, bin_seconds).join(listed, "machine", "left_semi"),
-                      f"{root}/labelled", sort_by=order)
-    write_wide_csv(logger_run_table(t.logger_readings, t.run_protocols, bin_seconds).join(listed, "machine", "left_semi"),
-                   f"{root}/logger_runs")
+    own = t.replaced(**{name: getattr(t, name).join(listed, "machine", "left_semi") for name in ("recorder_readings", "logger_readings")})
+    labelled = cut_lineage(labelled_recorder_readings(own, bin_seconds))
+    wide = logger_run_table(own.logger_readings, t.run_protocols, bin_seconds)
+    publish(f"{root}/recorder_runs", listed, lambda path: write_machine_csv(labelled.drop("dryness"), path, sort_by=order))
+    publish(f"{root}/labelled", listed, lambda path: write_machine_csv(labelled, path, sort_by=order))
+    publish(f"{root}/logger_runs", listed, lambda path: write_wide_csv(wide, path))
     # Logger lines that stay without a serial after filling cannot be placed in the wide table.
-    write_machine_table(unserialled_lines(t.logger_readings).join(listed, "machine", "left_semi"),
-                        f"{root}/logger_unserialled")
+    unserialled = listed.join(unserialled_lines(own.logger_readings), "machine", "left").fillna(0)
+    write_machine_table(unserialled, f"{root}/logger_unserialled")
     return output_counts(t, root, listed)
 
 
@@ -82,16 +82,14 @@ def output_counts(t: Tables, root: str, listed: DataFrame) -> DataFrame:
     spark = t.spark
     schemas = {"recorder_runs": recorder_run_readings(t).schema, "labelled": labelled_recorder_readings(t).schema}
 
-    def csv_counts(name: str) -> DataFrame:
-        df = read_machine_csv(spark, f"{root}/{name}", schemas[name])
-        return df.groupBy("machine").agg(F.count(F.lit(1)).alias("rows")).select(
-            "machine", F.lit(name).alias("output"), "rows")
+    def rows_of(name: str) -> DataFrame:
+        if name in schemas:
+            return published(f"{root}/{name}", "machine", lambda path: read_machine_csv(spark, path, _without(schemas[name], "machine").add("run", "string")))
+        return published(f"{root}/{name}", "machine", lambda path: read_wide_csv(spark, path, folders=("run",)))
 
-    wide = read_wide_csv(spark, f"{root}/logger_runs").groupBy("machine").agg(F.count(F.lit(1)).alias("rows")).select(
-        "machine", F.lit("logger_runs").alias("output"), "rows")
-    counts = csv_counts("recorder_runs").unionByName(csv_counts("labelled")).unionByName(wide)
+    counts = [rows_of(name).groupBy("machine").agg(F.count("*").alias("rows")).withColumn("output", F.lit(name)) for name in OUTPUTS]
     grid = listed.select("machine", F.explode(F.array(*[F.lit(o) for o in OUTPUTS])).alias("output"))
-    out = grid.join(counts, ["machine", "output"], "left")
+    out = grid.join(reduce(DataFrame.unionByName, counts), ["machine", "output"], "left")
     return out.select("machine", "output", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
@@ -99,34 +97,38 @@ def merge_labelled_files(t: Tables, table_path: str, changed_files: DataFrame,
                          bin_seconds: int = DEFAULT_BIN_SECONDS) -> None:
     """Recompute the labelled rows of the given recorder files and replace them in the table.
 
-    The table at ``table_path`` is Parquet partitioned by ``source_file``;
-    only partitions of ``changed_files`` (a one-column ``source_file`` frame)
-    are rewritten, so rows of other files stay untouched.  Running the merge
-    again gives the same table.
+    The table at ``table_path`` is a result folder by ``source_file`` (see
+    ``drytrace.sources.releases``): only parts of ``changed_files`` (a
+    one-column ``source_file`` frame) are replaced, by nothing where a file
+    has no labelled rows now.  Readings of other files aren't tagged at all.
+    Running the merge again gives the same table.
     """
-    recomputed = labelled_recorder_readings(t, bin_seconds).join(changed_files, "source_file", "left_semi")
-    (
-        recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file").parquet(table_path)
-    )
+    changed = changed_files.distinct()
+    readings = t.recorder_readings.join(changed, "source_file", "left_semi").select(*t.recorder_readings.columns)
+    labelled = labelled_recorder_readings(t.replaced(recorder_readings=readings), bin_seconds)
+    publish(table_path, changed, lambda path: labelled.write.partitionBy("source_file").parquet(path))
 
 
 def changed_recorder_files(t: Tables, table_path: str | None, cutoff) -> DataFrame:
-    """Recorder files to recompute: catalogued as modified after ``cutoff``, or not catalogued at all."""
+    """Recorder files to recompute: catalogued as modified after ``cutoff``, or not catalogued at all.
+
+    With ``table_path`` also the files that the table covers but that no longer
+    have readings, so the merge takes their rows out.
+    """
     files = t.recorder_readings.select("source_file").distinct()
     catalog = t.file_catalog.select(F.col("path").alias("source_file"), "modified")
     joined = files.join(catalog, "source_file", "left")
-    return joined.where(F.col("modified").isNull() | (F.col("modified") > F.lit(cutoff).cast("timestamp_ntz"))).select(
-        "source_file"
-    )
+    changed = joined.where(F.col("modified").isNull() | (F.col("modified") > F.lit(cutoff).cast("timestamp_ntz"))).select("source_file")
+    if table_path is None:
+        return changed
+    return changed.unionByName(valid_runs(t.spark, table_path, "source_file").select("source_file").join(files, "source_file", "left_anti"))
 
 
 def read_labelled_table(t: Tables, table_path: str) -> DataFrame:
     """The merged labelled table in the labelled readings' column order."""
-    cols = labelled_recorder_readings(t).columns
-    return t.spark.read.parquet(table_path).select(*cols)
-
-
+    schema = labelled_recorder_readings(t).schema
+    rows = published(table_path, "source_file", lambda path: t.spark.read.schema(_without(schema, "source_file").add("run", "string")).parquet(path))
+    return rows.select(*schema.names)
 
 
 def logger_plot_series(t: Tables, path: str, machines: Sequence[str] | None = None,

@@ -8,6 +8,7 @@ machine's folder and leaves the others as they were.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,11 +72,10 @@ def _csv_field(c):
 
 def write_wide_csv(wide: DataFrame, path: str, values: str = "sensor_values", first: tuple[str, ...] = ("Time",),
                    last: tuple[str, ...] = ()) -> None:
-    """Write one wide CSV per machine: the columns ``first``, one per key of the map ``values``, then ``last``.
+    """Write a wide CSV per machine: the columns ``first``, one per key of the map ``values``, then ``last``.
 
-    Machines differ in their keys, so each machine's header and lines are
-    rendered as text in Spark and written with one file per machine folder;
-    the header sorts before the lines of its machine, which follow in order of the first column.
+    Machines differ in their keys, so headers and lines are rendered as text.  Lines are dealt out by machine and first
+    column: a machine with many lines gets several files, each with the header, whose names follow the lines' order.
     """
     kinds = dict(wide.dtypes)
 
@@ -85,19 +85,27 @@ def write_wide_csv(wide: DataFrame, path: str, values: str = "sensor_values", fi
 
     names = F.array_sort(F.map_keys(values))
     cells = F.transform(names, lambda k: _csv_field(F.col(values)[k]))
-    body = wide.select(
-        "machine", F.lit(1).alias("_part"), F.col(first[0]).alias("_time"),
+    titles = F.concat(F.array(*map(F.lit, first)), F.transform(names, _csv_field), F.array(*map(F.lit, last)).cast("array<string>"))
+    lines = wide.select(
+        "machine", F.col(first[0]).alias("at"), F.array_join(titles, ",").alias("header"),
         F.array_join(F.concat(F.array(*map(field, first)), cells, F.array(*map(field, last)).cast("array<string>")), ",").alias("value"),
-        names.alias("_names"),
     )
-    titles = F.concat(F.array(*map(F.lit, first)), F.transform("_names", _csv_field), F.array(*map(F.lit, last)).cast("array<string>"))
-    header = body.groupBy("machine").agg(F.first("_names").alias("_names")).select(
-        "machine", F.lit(0).alias("_part"), F.lit(None).cast(kinds[first[0]]).alias("_time"), F.array_join(titles, ",").alias("value"),
-    )
-    lines = body.drop("_names").unionByName(header)
+
+    def with_headers(batches):
+        machine, number = None, 0
+        for batch in batches:
+            owners, values = batch.column("machine").to_pylist(), batch.column("value").to_pylist()
+            for i, owner in enumerate(owners):
+                if i == 0 and number == 0 or owner != machine:
+                    values[i], machine = f"{batch.column('header')[i].as_py()}\n{values[i]}", owner
+            yield pa.RecordBatch.from_arrays([batch.column("machine"), pa.array(values, pa.string()), pa.array(range(number, number + len(values)), pa.int64())],
+                                             ["machine", "value", "number"])
+            number += len(values)
+
+    ordered = lines.repartitionByRange("machine", "at").sortWithinPartitions("machine", "at", "value").select("machine", "header", "value")
     (
-        lines.repartition("machine")
-        .sortWithinPartitions("machine", "_part", "_time")
+        ordered.mapInArrow(with_headers, "machine string, value string, number long")
+        .sortWithinPartitions("machine", "number")
         .select("machine", "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -106,14 +114,15 @@ def write_wide_csv(wide: DataFrame, path: str, values: str = "sensor_values", fi
     )
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, folders: tuple[str, ...] = ()) -> DataFrame:
     """Read wide logger CSVs back as ``machine, Time, sensor_values``; bad times or numbers fail.
 
     Each file's header gives the sensor names of its lines; times must be
-    strict ``yyyy-MM-dd HH:mm:ss``.
+    strict ``yyyy-MM-dd HH:mm:ss``.  ``folders`` names further columns to take from folder names.
     """
-    raw = spark.read.schema("value string, machine string").text(path).select(
-        "machine", "value", F.col("_metadata.file_path").alias("_file")
+    schema = ", ".join(f"{c} string" for c in ("value", *folders, "machine"))
+    raw = spark.read.schema(schema).text(path).select(
+        "machine", *folders, "value", F.col("_metadata.file_path").alias("_file")
     )
     fields = F.split("value", ",")
     headers = raw.where(F.col("value").startswith("Time,") | (F.col("value") == "Time")).select(
@@ -136,4 +145,4 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     checked = F.when(
         F.size(vals) == F.size("_names"), F.map_from_arrays("_names", as_double)
     ).otherwise(F.raise_error(F.lit("wrong number of fields in result line")).cast("map<string,double>"))
-    return joined.select("machine", parsed_time.alias("Time"), checked.alias("sensor_values"))
+    return joined.select("machine", *folders, parsed_time.alias("Time"), checked.alias("sensor_values"))

@@ -65,6 +65,10 @@ class Tables:
         for name, df in (frames or {}).items():
             self._cache[name] = require_columns(df, REQUIRED_COLUMNS.get(name, ()), name)
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them replaced."""
+        return Tables(self.spark, self.folder, {**self._cache, **frames})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

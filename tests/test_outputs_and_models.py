@@ -106,3 +106,46 @@ def test_refresh_reports_lines_without_serial(spark, small_dir, scratch):
     from drytrace.plans import logger as logger_plan
     want = logger_plan.logger_lines(t.logger_readings).where(F.col("sensor").isNull()).count()
     assert report.agg(F.sum("lines_without_serial")).first()[0] == want
+
+
+def test_refresh_empties_outputs_of_machines_without_runs(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    root = os.path.join(scratch, "outputs")
+    before = {(r[0], r[1]): r[2] for r in outputs.machine_outputs_refresh(t, root).collect()}
+    gone = max(before, key=lambda key: min(before[key[0], o] for o in outputs.OUTPUTS))[0]
+    assert all(before[gone, o] > 0 for o in outputs.OUTPUTS)
+    fewer = t.replaced(run_protocols=t.run_protocols.where(F.col("machine") != gone))
+    refreshed = {r[1]: r[2] for r in outputs.machine_outputs_refresh(fewer, root, machines=[gone]).collect()}
+    assert refreshed == dict.fromkeys(outputs.OUTPUTS, 0)
+    stored = {(r[0], r[1]): r[2] for r in outputs.output_counts(t, root, t.machines.select("machine")).collect()}
+    assert stored == {key: 0 if key[0] == gone else n for key, n in before.items()}
+
+
+def test_merge_takes_out_rows_of_changed_and_vanished_files(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    table = os.path.join(scratch, "labelled")
+    outputs.merge_labelled_files(t, table, t.recorder_readings.select("source_file").distinct())
+    files = [r[0] for r in outputs.read_labelled_table(t, table).select("source_file").distinct().orderBy("source_file").limit(2).collect()]
+    without_times = F.when(F.col("source_file") != files[0], F.col("Timestamp"))
+    now = t.replaced(recorder_readings=t.recorder_readings.where(F.col("source_file") != files[1]).withColumn("Timestamp", without_times))
+    changed = outputs.changed_recorder_files(now, table, "2100-01-01 00:00:00").unionByName(spark.createDataFrame([(files[0],)], "source_file string"))
+    outputs.merge_labelled_files(now, table, changed)
+    expected = alignment.labelled_recorder_readings(t).where(~F.col("source_file").isin(files))
+    assert_same(rows_of(outputs.read_labelled_table(t, table)), rows_of(expected), "merged")
+
+
+def test_wide_csv_of_one_machine_is_written_by_several_tasks(spark, scratch):
+    wide = spark.range(20_000).select(F.lit("m").alias("machine"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("Time"),
+                                      F.create_map(F.lit("Sensor_1"), F.col("id") / 2).alias("sensor_values"))
+    path = os.path.join(scratch, "wide")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_wide_csv(wide, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(f for f in os.listdir(os.path.join(path, "machine=m")) if f.startswith("part-"))
+    texts = [open(os.path.join(path, "machine=m", f)).read().splitlines() for f in files]
+    assert len(files) > 4 and all(text[0] == "Time,Sensor_1" for text in texts)
+    lines = [line for text in texts for line in text[1:]]
+    assert len(lines) == 20_000 and lines == sorted(lines)
+    assert_same(rows_of(read_wide_csv(spark, path)), rows_of(wide), "wide csv")
