@@ -190,32 +190,37 @@ def plot_series(wide: DataFrame, machines: Sequence[str] | None = None, ticks: i
     return labelled.join(wide, ["machine", "Time"]).select("machine", "x", "Time", "sensor_values", "tick_label")
 
 
+def latest_cells(lines: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``machine, Time, cells``: at each logger time, every sensor's latest non-null cell so far (sensor, Time, value)."""
+    wide = _widen(logger_cells(lines).where(F.col("value").isNotNull()), sensors)
+    grid = wide.select("machine", "Time", F.explode("sensor_values").alias("sensor", "value"))
+    cell = F.when(F.col("value").isNotNull(), F.struct("sensor", "Time", "value"))
+    filled = fill_down(grid.select("machine", "sensor", "Time", cell.alias("cell")), ["cell"], by=("machine", "sensor"), order="Time",
+                       chunk=time_bin("Time", DAY_SECONDS))
+    return filled.groupBy("machine", "Time").agg(F.collect_list("cell").alias("cells"))
+
+
+def with_latest_cells(readings: DataFrame, lines: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Every reading once, with ``cells``: the latest cell of each of its machine's sensors at or before its time.
+
+    Both sides can be large, so instead of a join the readings and the logger times are unioned and the cells filled
+    down per machine in time order, in day chunks; at equal times cells come first.  Readings without a time have none.
+    """
+    cells = latest_cells(lines, sensors).withColumnRenamed("Time", "_t").withColumn("_kind", F.lit(0))
+    rows = readings.withColumn("_t", F.col("Timestamp")).withColumn("_kind", F.lit(1))
+    filled = fill_down(rows.unionByName(cells, allowMissingColumns=True), ["cells"], by=("machine",), order=("_t", "_kind"),
+                       chunk=F.coalesce(time_bin("_t", DAY_SECONDS), F.lit(-2**62)))
+    return filled.where("_kind = 1").select(*readings.columns, F.when(F.col("_t").isNotNull(), F.col("cells")).alias("cells"))
+
+
 def recorder_logger_asof(readings: DataFrame, logger: DataFrame) -> DataFrame:
     """For each reading and each logger sensor of its machine, the latest cell at or before it.
 
-    Both sides can be large, so instead of a join the readings (one row per
-    sensor of their machine) and the non-null cells are unioned and the cell
-    is filled down per (machine, sensor) in time order, cells before readings
-    at equal times, in day chunks.  ``logger_time`` and ``temperature`` are
-    null when the sensor has no earlier cell.
+    ``logger_time`` and ``temperature`` are null when the sensor has no earlier cell.
     """
     lines = logger_lines(logger)
-    rows = readings.select("machine", "source_file", "line_no", "Timestamp")
-    expanded = rows.join(sensor_dictionary(lines), "machine").withColumn("sensor", F.explode("sensors")).drop("sensors")
-    cells = logger_cells(lines).where(F.col("value").isNotNull())
-    left = expanded.select(
-        "machine", "sensor", F.col("Timestamp").alias("_t"), F.lit(1).alias("_kind"), "source_file", "line_no",
-        "Timestamp", F.lit(None).cast("struct<Time:timestamp_ntz,value:double>").alias("_cell"),
-    )
-    right = cells.select(
-        "machine", "sensor", F.col("Time").alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("timestamp_ntz").alias("Timestamp"), F.struct("Time", "value").alias("_cell"),
-    )
-    both = left.unionByName(right)
-    filled = fill_down(both, ["_cell"], by=("machine", "sensor"), order=("_t", "_kind"),
-                       chunk=time_bin("_t", DAY_SECONDS))
-    return filled.where(F.col("_kind") == 1).select(
-        "machine", "source_file", "line_no", "Timestamp", "sensor",
-        F.col("_cell.Time").alias("logger_time"), F.col("_cell.value").alias("temperature"),
-    )
+    sensors = sensor_dictionary(lines)
+    rows = with_latest_cells(readings.select("machine", "source_file", "line_no", "Timestamp"), lines, sensors)
+    one = rows.join(sensors, "machine").select("machine", "source_file", "line_no", "Timestamp", "cells", F.explode("sensors").alias("sensor"))
+    cell = F.get(F.filter("cells", lambda c: c["sensor"] == F.col("sensor")), F.lit(0))
+    return one.select("machine", "source_file", "line_no", "Timestamp", "sensor", cell["Time"].alias("logger_time"), cell["value"].alias("temperature"))

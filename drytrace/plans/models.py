@@ -17,7 +17,7 @@ from drytrace.functions.parsing import normalise_status, seconds_between
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, containing_run
 from drytrace.plans.alignment import runs_of
 from drytrace.plans.infrared import ir_block_mean
-from drytrace.plans.logger import logger_cells, logger_lines, recorder_logger_asof
+from drytrace.plans.logger import logger_cells, logger_lines, sensor_dictionary, with_latest_cells
 from drytrace.plans.sheets import attach_dryness
 from drytrace.session import cut_lineage, sized_broadcast
 from drytrace.sources.tables import RECORDER_CHANNELS, SETTING_COLUMNS, Tables
@@ -147,6 +147,7 @@ def sensor_fusion_dryness(t: Tables, split: str = DEFAULT_SPLIT, bin_seconds: in
         "logger_estimate": ["logger_temp"],
         "ir_estimate": ["ir_temp"],
     }
+    spread = train.agg(F.var_pop("dryness")).first()[0] or 0.0
     out = base
     weights = []
     for name, cols in sources.items():
@@ -154,8 +155,10 @@ def sensor_fusion_dryness(t: Tables, split: str = DEFAULT_SPLIT, bin_seconds: in
         for c in cols if name != "recorder_estimate" else []:
             fit_rows = fit_rows.where(F.col(c).isNotNull())
         model = _regressor(cols, "dryness", name).fit(fit_rows)
-        scored = model.transform(fit_rows).select(F.variance(F.col("dryness") - F.col(name)).alias("v")).first()
-        var = max(float(scored["v"] or 0.0), 1e-9)
+        # A model reproduces a few runs almost exactly, so its residuals there say nothing: the spread of all labels counts
+        # as so many more residuals as the model has features.
+        scored = model.transform(fit_rows).select(F.var_pop(F.col("dryness") - F.col(name)).alias("v"), F.count("*").alias("n")).first()
+        var = max((float(scored["v"] or 0.0) * scored["n"] + spread * len(cols)) / (scored["n"] + len(cols)), 1e-9)
         present = F.lit(True)
         for c in cols if name != "recorder_estimate" else []:
             present = present & F.col(c).isNotNull()
@@ -178,25 +181,21 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
 
     Training pairs are readings whose machine had a logger cell at most
     ``LOGGER_MATCH_SECONDS`` before them (mean over the machine's sensors);
-    readings before ``split`` train, the model then scores every reading.
-    Features are the channels, the time of day and the machine (one-hot, with
-    a shared slot for machines without loggers, which also get the machine's
-    pooled infrared surface temperature as a level).
+    readings before ``split`` train, the model then scores every reading,
+    repeated ones and those without a time included.  Features are the
+    channels, the time of day and the machine (one-hot, with a shared slot for
+    machines without loggers, which also get the machine's pooled infrared
+    surface temperature as a level).
     """
-    rec = t.recorder_readings.where(F.col("Timestamp").isNotNull()).select(
-        "machine", "source_file", "line_no", "Timestamp", *RECORDER_CHANNELS
-    )
-    asof = recorder_logger_asof(rec, t.logger_readings)
-    near = seconds_between("logger_time", "Timestamp") <= LOGGER_MATCH_SECONDS
-    observed = asof.where(near).groupBy("machine", "source_file", "line_no", "Timestamp").agg(
-        F.avg("temperature").alias("logger_temp")
-    )
+    rec = t.recorder_readings.select("machine", "source_file", "line_no", "Timestamp", *RECORDER_CHANNELS)
+    lines = logger_lines(t.logger_readings)
+    near = F.filter("cells", lambda cell: seconds_between(cell["Time"], F.col("Timestamp")) <= LOGGER_MATCH_SECONDS)
+    observed = with_latest_cells(rec, lines, sensor_dictionary(lines)).withColumn("near", near)
+    mean = F.aggregate("near.value", F.lit(0.0), lambda total, value: total + value) / F.size("near")
     ir = ir_block_mean(t.ir_samples).groupBy("machine").agg(
         (F.sum(F.col("mean_ir") * F.col("n")) / F.sum("n")).alias("machine_ir_temp")
     )
-    rows = rec.dropDuplicates(["source_file", "line_no"]).join(
-        observed, ["machine", "source_file", "line_no", "Timestamp"], "left"
-    ).join(sized_broadcast(ir), "machine", "left")
+    rows = observed.withColumn("logger_temp", F.when(F.size("near") > 0, mean)).drop("cells", "near").join(sized_broadcast(ir), "machine", "left")
     hour = F.hour("Timestamp") + F.minute("Timestamp") / 60.0
     rows = rows.withColumn("_hour_sin", F.sin(hour * (2 * 3.141592653589793 / 24))).withColumn(
         "_hour_cos", F.cos(hour * (2 * 3.141592653589793 / 24)))

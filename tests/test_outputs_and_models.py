@@ -149,3 +149,9 @@ def test_wide_csv_of_one_machine_is_written_by_several_tasks(spark, scratch):
     lines = [line for text in texts for line in text[1:]]
     assert len(lines) == 20_000 and lines == sorted(lines)
     assert_same(rows_of(read_wide_csv(spark, path)), rows_of(wide), "wide csv")
+
+
+def test_virtual_sensor_scores_every_reading(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert t.recorder_readings.where("Timestamp is null").count() > 0
+    assert models.virtual_sensor_estimation(t).where("virtual_temp is not null").count() == t.recorder_readings.count()
