@@ -6,7 +6,8 @@ Usage::
     spark-submit --py-files drytrace.zip drytrace/__main__.py <job> <tables folder> <output folder>
 
 Results are written partitioned by machine when the job has a ``machine``
-column (CSV with a header and ``yyyy-MM-dd HH:mm:ss`` times, or Parquet),
+column (CSV with a header, ``yyyy-MM-dd HH:mm:ss`` times and a column per
+sensor where there are sensor values, or Parquet),
 replacing only the machines present in the new result.
 """
 
@@ -17,8 +18,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from drytrace import jobs
-from drytrace.sources.sinks import write_machine_csv, write_machine_table
+from drytrace.sources.sinks import write_machine_csv, write_machine_table, write_wide_csv
 
+# CSV results are sorted by those of these columns that they have.
+ORDER = ("Timestamp", "source_file", "line_no")
 JOB_NAMES = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                    and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
 
@@ -32,8 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"drytrace-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)
-    if "machine" in result.columns and args.format == "csv":
-        write_machine_csv(result, args.output)
+    if "sensor_values" in result.columns and args.format == "csv":
+        write_wide_csv(result, args.output, last=tuple(c for c in result.columns if c not in ("machine", "Time", "sensor_values")))
+    elif "machine" in result.columns and args.format == "csv":
+        write_machine_csv(result, args.output, sort_by=tuple(c for c in ORDER if c in result.columns))
     elif "machine" in result.columns:
         write_machine_table(result, args.output)
     elif args.format == "csv":

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drytrace.plans import alignment, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
 from drytrace.session import scratch_path
 from drytrace.sources import catalog
-from drytrace.sources.tables import Tables, load
+from drytrace.sources.tables import Tables, load, require_machines
 
 
 def labelled_recorder_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +132,9 @@ def stride_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def protocol_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed runs in start order per machine."""
-    return protocols.protocol_ingest(Tables(spark, folder).run_protocols)
+    """Typed runs in start order per machine; fails if a listed machine has no protocol."""
+    t = Tables(spark, folder)
+    return protocols.protocol_ingest(require_machines(t.run_protocols, t.machines, "run protocol"))
 
 
 def scan_logger_protocol(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +154,9 @@ def protocol_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_weighings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of each machine's latest weighing sheet."""
-    return sheets.scan_weighings(Tables(spark, folder).weighing_sheets)
+    """Typed lines of each machine's latest weighing sheet; fails if a listed machine has none."""
+    t = Tables(spark, folder)
+    return sheets.scan_weighings(require_machines(t.weighing_sheets, t.machines, "weighing"))
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:

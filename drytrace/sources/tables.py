@@ -49,6 +49,14 @@ def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str], what: s
     return df
 
 
+def require_machines(df: DataFrame, machines: DataFrame, what: str) -> DataFrame:
+    """Raise ``ValueError`` if a listed machine has no line in ``df``, so no file of that kind; return ``df`` otherwise."""
+    lacking = machines.select("machine").join(df.select("machine").distinct(), "machine", "left_anti").first()
+    if lacking:
+        raise ValueError(f"machine {lacking.machine} has no {what} files")
+    return df
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` lazily and check its required columns."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

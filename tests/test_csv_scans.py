@@ -168,3 +168,29 @@ def test_wide_files_keep_all_channels_and_file_names(spark, scratch):
     row = csv_scans.scan_recorder(spark, scratch, [path], others="channels").first()
     assert (row["source_file"], row["air_temp_c"]) == ("m/datarecorder/a b+c.csv", 33.5)
     assert row["channels"] == {f"channel_{i}": str(i) for i in range(70)}
+
+
+def test_listed_machines_without_files_fail(spark):
+    import pytest
+
+    from drytrace.sources.tables import require_machines
+
+    machines = spark.createDataFrame([("a",), ("b",)], "machine string")
+    lines = spark.createDataFrame([("a", 1), ("a", 2)], "machine string, line_no long")
+    assert require_machines(lines, machines.where("machine = 'a'"), "protocol") is lines
+    with pytest.raises(ValueError, match="machine b has no protocol files"):
+        require_machines(lines, machines, "protocol")
+
+
+def test_command_line_writes_sensor_columns_and_sorted_readings(spark, small_dir, scratch):
+    from drytrace.__main__ import main
+
+    for job in ("logger_run_table", "recorder_run_readings"):
+        main([job, small_dir, os.path.join(scratch, job), "--format", "csv"])
+    folder = os.path.join(scratch, "logger_run_table")
+    part = next(os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.startswith("part-"))
+    assert open(part).readline().startswith("Time,Sensor_")
+    for d, _, files in os.walk(os.path.join(scratch, "recorder_run_readings")):
+        texts = [open(os.path.join(d, f)).read().splitlines() for f in sorted(files) if f.startswith("part-")]
+        times = [line.split(",")[2] for text in texts for line in text[1:] if line.count(",") == len(text[0].split(",")) - 1]
+        assert times == sorted(times)

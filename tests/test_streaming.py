@@ -59,8 +59,8 @@ def test_logger_fill_carries_serial_across_batches(spark, small_dir, scratch):
     for k in _deliver(lines, src, 4, "line_no"):
         if k in (0, 3):
             stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
-            recorder_stream.append_to_table(logger_stream.fill_logger_stream(stream), out, ckpt).awaitTermination()
-    assert_same(rows_of(spark.read.parquet(out)), rows_of(logger.logger_ingest(lines)), "logger fill")
+            logger_stream.fill_logger_query(stream, out, ckpt).awaitTermination()
+    assert_same(rows_of(logger_stream.read_filled_lines(spark, out)), rows_of(logger.logger_ingest(lines)), "logger fill")
 
 
 def test_labelled_stream_equals_batch_labels(spark, small_dir, scratch):
