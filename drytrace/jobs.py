@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
+from drytrace.plans import alignment, diagnostics, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
 from drytrace.session import scratch_path
 from drytrace.sources import catalog
 from drytrace.sources.tables import Tables, load, require_machines
@@ -300,6 +300,33 @@ def run_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.run_coverage_check(Tables(spark, folder))
 
 
+def protocol_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs beside the logger-protocol intervals that belong to them, and those without a partner."""
+    t = Tables(spark, folder)
+    return diagnostics.protocol_reconciliation(t.run_protocols, t.logger_protocols)
+
+
+def run_energy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: charge drawn by the motor, heating time and the dryness label."""
+    return diagnostics.run_energy_profile(Tables(spark, folder))
+
+
+def sensor_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logger sensor and week: offset against the recorder's air temperature and its change."""
+    t = Tables(spark, folder)
+    return diagnostics.sensor_drift_report(t.logger_readings, t.recorder_readings)
+
+
+def missing_run_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a machine worked although its protocol notes no run."""
+    return diagnostics.missing_run_candidates(Tables(spark, folder))
+
+
+def synchronised_sensor_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and minute: recorder channels, logger sensors, infrared mean and dryness side by side."""
+    return diagnostics.synchronised_sensor_table(Tables(spark, folder))
+
+
 def folder_labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw machine folders to in-run readings with every recorder channel, settings and dryness."""
     return folders.folder_labelled_readings(load(spark, folder, "raw_files"), scratch_path(spark, "folder-labelled"))

@@ -23,19 +23,20 @@ DEFAULT_CHUNK_LINES = 100_000
 
 def fill_down(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("source_file",),
               order: Sequence[str] | str = "line_no", chunk: Column | None = None,
-              chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+              chunk_lines: int = DEFAULT_CHUNK_LINES, above_only: bool = False) -> DataFrame:
     """Replace nulls in ``columns`` by the last non-null value at or above, per ``by`` group.
 
     ``order`` gives the row order (ascending); ``chunk`` must be a column that
     never decreases along it (default: ``line_no`` divided into runs of
     ``chunk_lines``).  Values never cross into another group, and leading
-    nulls stay null.  Each column is filled on its own.
+    nulls stay null.  Each column is filled on its own.  With ``above_only``
+    every row gets the last value above it instead, also where it has its own.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     if chunk is None:
         chunk = F.floor(F.col(order_cols[0]) / F.lit(chunk_lines)).cast("long")
     keyed = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1 if above_only else 0)
     local = keyed
     for c in columns:
         local = local.withColumn(f"_loc_{c}", F.last(c, ignorenulls=True).over(w))

@@ -51,6 +51,11 @@ def label_coverage(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFra
 def setting_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Label coverage rows beside the matching infrared blocks and the in-run air temperature."""
     cov = _coverage(t, bin_seconds).select(*SETTING_KEY, "dryness", "air_temp_mean")
+    return with_infrared_mean(cov, t).select(*SETTING_KEY, "dryness", "ir_n", "ir_mean", "air_temp_mean")
+
+
+def with_infrared_mean(rows: DataFrame, t: Tables) -> DataFrame:
+    """Add ``ir_n`` and ``ir_mean``: samples and mean surface temperature of the row's machine and setting."""
     models = sized_broadcast(t.machines.select("machine", "model"))
     blocks = ir_block_mean(t.ir_samples).join(models, "machine")
     drum = blocks.where(F.col("model") == "drum").groupBy(
@@ -59,7 +64,7 @@ def setting_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataF
     impulse = blocks.where(F.col("model") == "impulse").groupBy(
         "machine", F.col("t_duration_impulse").alias("t_duration")
     ).agg(F.sum("n").alias("_in"), F.sum(F.col("mean_ir") * F.col("n")).alias("_isum"))
-    d = cov.join(models, "machine", "left")
+    d = rows.join(models, "machine", "left")
     d = d.join(sized_broadcast(drum), ["machine", "n_UL", "T_drying"], "left")
     d = d.join(sized_broadcast(impulse), ["machine", "t_duration"], "left")
     ir_n = F.when(F.col("model") == "drum", F.col("_dn")).when(F.col("model") == "impulse", F.col("_in"))
@@ -67,7 +72,7 @@ def setting_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataF
     d = d.withColumn("ir_n", F.coalesce(ir_n, F.lit(0)).cast("long")).withColumn(
         "ir_mean", F.when(F.col("ir_n") > 0, ir_sum / F.col("ir_n"))
     )
-    return d.select(*SETTING_KEY, "dryness", "ir_n", "ir_mean", "air_temp_mean")
+    return d.select(*rows.columns, "ir_n", "ir_mean")
 
 
 def machine_overview(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
