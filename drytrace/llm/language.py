@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drytrace.llm.words import slices
@@ -127,9 +127,14 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang",
                          max_rows: int = 3000) -> LanguageModel | None:
-    """Train on at most ``max_rows`` documents with a text and a label, drawn by a hash of the id; None without any."""
+    """Train on at most ``max_rows`` documents with a text and a label; None without any.
+
+    They are drawn by a hash of the id, in turn from each label, so that rare languages are learned too.
+    """
     usable = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    chosen = (usable.select(F.col(id_column).alias("id")).orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    draw = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = (usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).withColumn("draw", draw)
+              .where(F.col("draw") <= max_rows).orderBy("draw", F.xxhash64("id"), "id").limit(max_rows).select("id"))
 
     def measure(batches):
         for batch in batches:

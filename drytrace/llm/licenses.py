@@ -48,6 +48,19 @@ MORE_TEMPLATES = (
              "documentation files", "permission is hereby granted free of charge"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
              "following conditions are met", "redistribution and use in source and binary forms"),
+    Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+             "you may not use this file except in compliance with the license"),
+    *(Template(label, f"this program is free software you can redistribute it and or modify it under the terms of the {name} as published by the "
+               f"free software foundation either version {version} of the license or at your option any later version",
+               f"{name} as published by the free software foundation either version {version} of the license")
+      for label, name, version in (
+          ("gpl-2", "gnu general public license", "2"), ("gpl-3", "gnu general public license", "3"),
+          ("lgpl-2.1", "gnu lesser general public license", "2 1"), ("lgpl-3", "gnu lesser general public license", "3"),
+          ("agpl-3", "gnu affero general public license", "3"))),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+             "for any purpose with or without fee is hereby granted"),
+    Template("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
@@ -105,15 +118,18 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     rare_words = _texts(sorted({word for word, _, _ in postings}))
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(rare_words, F.get("words", i)))
-    starts = (scanned.where("size(words) > 0").select("row", "words", F.explode(places).alias("at"))
-              .withColumn("word", F.get("words", F.col("at")))
+    # Each place takes along the words around it only, as far as a template can reach.
+    reach = max(len(t.words) for t in templates)
+    around = F.transform(places, lambda i: F.struct(i.alias("at"), F.get("words", i).alias("word"), F.greatest(i - reach, F.lit(0)).alias("near_from"),
+                                                    F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near")))
+    starts = (scanned.where("size(words) > 0").select("row", F.inline(around))
               .join(F.broadcast(_constants(documents, [F.struct(F.lit(w).alias("word"), F.lit(n).alias("template"), F.lit(k).alias("offset"))
                                                        for w, n, k in postings])), "word")
               .withColumn("start", F.col("at") - F.col("offset"))
               .join(F.broadcast(_constants(documents, [template_row(n, t) for n, t in enumerate(templates)])), "template"))
 
     def word_at(place: Column) -> Column:
-        return F.when(place >= 0, F.get("words", place))
+        return F.when(place >= F.col("near_from"), F.get("near", place - F.col("near_from")))
 
     agreeing = F.aggregate(F.transform("wanted", lambda word, k: F.when(word_at(F.col("start") + k) == word, F.get("weights", k)).otherwise(0.0)),
                            F.lit(0.0), lambda a, b: a + b)
