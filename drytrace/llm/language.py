@@ -132,9 +132,12 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
     They are drawn by a hash of the id, in turn from each label, so that rare languages are learned too.
     """
     usable = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    draw = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = (usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).withColumn("draw", draw)
-              .where(F.col("draw") <= max_rows).orderBy("draw", F.xxhash64("id"), "id").limit(max_rows).select("id"))
+    narrow = usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+    # A first draw by the hash alone leaves about twice the rows needed of each label, so no label's rows meet in one task.
+    place = F.shiftrightunsigned(F.xxhash64("id"), 1) / float(1 << 63)
+    drawn = narrow.join(narrow.groupBy("label").count(), "label").where(place <= 2 * max_rows / F.col("count"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = drawn.withColumn("turn", turn).orderBy("turn", F.xxhash64("id"), "id").limit(max_rows).select("id")
 
     def measure(batches):
         for batch in batches:
