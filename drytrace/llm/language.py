@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drytrace.llm.words import slices
+from drytrace.session import sized_broadcast
 
 #: Families of ISO 639-1 language codes; other codes share one family.
 FAMILIES = {
@@ -135,7 +136,7 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
     narrow = usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     # A first draw by the hash alone leaves about twice the rows needed of each label, so no label's rows meet in one task.
     place = F.shiftrightunsigned(F.xxhash64("id"), 1) / float(1 << 63)
-    drawn = narrow.join(narrow.groupBy("label").count(), "label").where(place <= 2 * max_rows / F.col("count"))
+    drawn = narrow.join(sized_broadcast(narrow.groupBy("label").count()), "label").where(place <= 2 * max_rows / F.col("count"))
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     chosen = drawn.withColumn("turn", turn).orderBy("turn", F.xxhash64("id"), "id").limit(max_rows).select("id")
 
