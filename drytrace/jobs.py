@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drytrace.plans import alignment, diagnostics, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
+from drytrace.plans import alignment, curves, diagnostics, folders, infrared, logger, models, outputs, overview, protocols, reports, sheets
 from drytrace.session import scratch_path
 from drytrace.sources import catalog
 from drytrace.sources.tables import Tables, load, require_machines
@@ -327,6 +327,22 @@ def synchronised_sensor_table(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.synchronised_sensor_table(Tables(spark, folder))
 
 
+def clock_offset_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logger sensor and day: how many minutes its clock seems to be off the recorder's."""
+    t = Tables(spark, folder)
+    return curves.clock_offset_report(t.logger_readings, t.recorder_readings)
+
+
+def run_repeatability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and recorder channel: distance from the other runs with the same setting."""
+    return curves.run_repeatability_report(Tables(spark, folder))
+
+
+def sensor_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: how closely every two signals move together during runs."""
+    return curves.sensor_correlation_matrix(Tables(spark, folder))
+
+
 def folder_labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw machine folders to in-run readings with every recorder channel, settings and dryness."""
     return folders.folder_labelled_readings(load(spark, folder, "raw_files"), scratch_path(spark, "folder-labelled"))

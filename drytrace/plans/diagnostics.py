@@ -26,18 +26,18 @@ def _status(column: str = "status") -> Column:
     return F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
 
 
-def _number(column: str) -> Column:
+def real_number(column: str) -> Column:
     """The value, or null where it isn't a number."""
     return F.when(~F.isnan(column), F.col(column))
 
 
-def _delivered_once(recorder: DataFrame, *columns: str) -> DataFrame:
+def delivered_once(recorder: DataFrame, *columns: str) -> DataFrame:
     """Timed recorder rows, each line of a file once however often it was delivered."""
     rows = recorder.where(F.col("Timestamp").isNotNull()).select("machine", "source_file", "line_no", "Timestamp", *columns)
     return rows.dropDuplicates(["source_file", "line_no"])
 
 
-def _minute_start(minute: Column) -> Column:
+def minute_start(minute: Column) -> Column:
     """The first instant of a minute bin."""
     return (F.lit("2000-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(mins=minute)).cast("timestamp_ntz")
 
@@ -70,7 +70,7 @@ def run_energy_profile(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS) -> Dat
     Current is integrated linearly between consecutive times that have one; a heating time counts up to the machine's
     next time.  Only stretches between two times of the same run count; without any the value is null.
     """
-    rows = _delivered_once(t.recorder_readings, "motor_current_a", "status").withColumn("current", _number("motor_current_a"))
+    rows = delivered_once(t.recorder_readings, "motor_current_a", "status").withColumn("current", real_number("motor_current_a"))
     times = rows.groupBy("machine", "Timestamp").agg(F.avg("current").alias("current"), F.max(F.coalesce(_status() == "HEAT", F.lit(False))).alias("heats"))
     won = containing_run(times, runs_of(t), bin_seconds=bin_seconds)
     won = won.select("machine", "Timestamp", "current", "heats", F.col("_run.run_source_file").alias("run_source_file"), F.col("_run.run_line_no").alias("run_line_no"))
@@ -94,8 +94,8 @@ def sensor_drift_report(logger: DataFrame, recorder: DataFrame, limit: float = 1
     """
     minute = lambda c: time_bin(c, MINUTE).alias("minute")
     cells = logger_cells(logger_lines(logger)).where("value is not null").groupBy("machine", "sensor", minute("Time")).agg(F.avg("value").alias("own"))
-    air = _delivered_once(recorder, "air_temp_c").groupBy("machine", minute("Timestamp")).agg(F.avg(_number("air_temp_c")).alias("air")).where("air is not null")
-    day = F.to_date(_minute_start(F.col("minute")))
+    air = delivered_once(recorder, "air_temp_c").groupBy("machine", minute("Timestamp")).agg(F.avg(real_number("air_temp_c")).alias("air")).where("air is not null")
+    day = F.to_date(minute_start(F.col("minute")))
     weeks = (cells.join(air, ["machine", "minute"]).groupBy("machine", "sensor", F.date_sub(day, F.weekday(day)).alias("week"))
              .agg(F.count("*").alias("minutes"), F.avg(F.col("own") - F.col("air")).alias("offset_c")))
     first = F.first("offset_c").over(Window.partitionBy("machine", "sensor").orderBy("week"))
@@ -129,10 +129,10 @@ def synchronised_sensor_table(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS)
     machine without sensors has an empty map.
     """
     runs = runs_of(t)
-    rows = _delivered_once(t.recorder_readings, *RECORDER_CHANNELS)
+    rows = delivered_once(t.recorder_readings, *RECORDER_CHANNELS)
     won = containing_run(rows, runs, bin_seconds=bin_seconds).withColumn("minute", time_bin("Timestamp", MINUTE))
     minutes = won.groupBy("machine", F.col("_run.run_source_file").alias("run_source_file"), F.col("_run.run_line_no").alias("run_line_no"), "minute").agg(
-        F.count("*").alias("readings"), *[F.avg(_number(c)).alias(c) for c in RECORDER_CHANNELS])
+        F.count("*").alias("readings"), *[F.avg(real_number(c)).alias(c) for c in RECORDER_CHANNELS])
     lines = logger_lines(t.logger_readings)
     cells = logger_cells(lines).where("value is not null").groupBy("machine", time_bin("Time", MINUTE).alias("minute"), "sensor").agg(F.avg("value").alias("value"))
     cells = cells.groupBy("machine", "minute").agg(F.map_from_entries(F.collect_list(F.struct("sensor", "value"))).alias("cells"))
@@ -141,5 +141,5 @@ def synchronised_sensor_table(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS)
     joined = minutes.join(cells, ["machine", "minute"], "left").join(sensor_dictionary(lines), "machine", "left").join(about, list(RUN_ID))
     sensors = F.coalesce("sensors", F.array().cast("array<string>"))
     values = F.map_from_arrays(sensors, F.transform(sensors, lambda s: F.try_element_at("cells", s)))
-    return joined.select(*RUN_ID, _minute_start(F.col("minute")).alias("minute"), *SETTING_COLUMNS, "readings", *RECORDER_CHANNELS,
+    return joined.select(*RUN_ID, minute_start(F.col("minute")).alias("minute"), *SETTING_COLUMNS, "readings", *RECORDER_CHANNELS,
                          values.alias("sensor_values"), "ir_mean", "dryness")
