@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drytrace.llm import (
     archives, byte_pairs, credentials, language, licenses, mixing, neighbours, quality, repeated_passages, similarity_join, token_counts,
 )
+from drytrace.llm.stored import stored
 from drytrace.sources.tables import load
 
 
@@ -69,14 +70,19 @@ def passages_kept_once(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def document_groups_kept(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One document of each group of near duplicates (the smallest id), with the input's columns.
+def document_groups_kept(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, with the input's columns.
 
-    Of rows that repeat an id, one stays; rows with a null id all stay.
+    The smallest id stays; a row without an id stays only if no row of its group has one.  Rows are told apart by their
+    place, so different texts that share an id both stay.
     """
-    groups = similarity_join.jaccard_groups(documents, id_column)
-    others = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    kept = documents.join(others, id_column, "left_anti").select(*documents.columns)
-    if groups.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").isEmpty():
-        return kept
-    return kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(kept.where(F.col(id_column).isNull()))
+    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    numbered = stored(documents.select(F.monotonically_increasing_id().alias("row"), document))
+    groups = similarity_join.jaccard_groups(numbered.select("row", f"document.`{text_column}`"), "row", text_column)
+    others = stored(groups.where("row <> component_id").select("row", F.col("component_id").alias("group")))
+    members = others.unionByName(others.select(F.col("group").alias("row"), "group").distinct())
+    own_id = F.col(f"document.`{id_column}`")
+    first = (members.join(numbered.select("row", own_id.isNull().alias("nameless"), own_id.alias("id")), "row")
+             .groupBy("group").agg(F.min(F.struct("nameless", "id", "row")).alias("first")))
+    dropped = members.join(first, "group").where("row <> first.row").select("row")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
