@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import unicodedata
 from functools import lru_cache
 
@@ -46,8 +47,9 @@ class PairCounter(dict):
             self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
-        special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
-        self.special = regex.compile("|".join(special)) if special else None
+        special = [t["content"] for t in spec["added_tokens"]]
+        self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self.special_start = os.path.commonprefix(special)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MEMO_WORDS:
@@ -82,7 +84,7 @@ class PairCounter(dict):
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text; strings of special tokens count as one token each."""
-        if self.special and "<|" in text and (pieces := self.special.split(text))[1:]:
+        if self.special and self.special_start in text and (pieces := self.special.split(text))[1:]:
             return len(pieces) - 1 + sum(self.count_plain(p) for p in pieces)
         return self.count_plain(text)
 
