@@ -114,7 +114,9 @@ def compared(ids: np.ndarray, codes: np.ndarray, errors: np.ndarray, k: int, thr
         return none
     ids, errors, cosine = ids[some], errors[some], cosine[np.ix_(some, some)]
     k = min(k, len(ids) - 1)
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+    # Among equally near partners each row prefers others, so that no vector of a group of copies is everyone's neighbour.
+    preference = np.random.default_rng(len(ids)).random(2 * len(ids), np.float32) * np.float32(ROUNDING)
+    best = np.argpartition(np.lib.stride_tricks.sliding_window_view(preference, len(ids))[:len(ids)] - cosine, k - 1, axis=1)[:, :k]
     value = np.take_along_axis(cosine, best, axis=1)
     row, place = np.nonzero(value >= furthest)
     edges = [(ids[row], ids[best[row, place]], value[row, place], NEAR)]
