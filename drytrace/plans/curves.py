@@ -133,5 +133,7 @@ def sensor_correlation_matrix(t: Tables, bin_seconds: int = DEFAULT_BIN_SECONDS)
         lambda b: F.struct(a["name"].alias("signal_a"), b["name"].alias("signal_b"), a["value"].alias("x"), b["value"].alias("y")))))
     rows = synchronised_sensor_table(t, bin_seconds).select("machine", present.alias("signals")).select("machine", F.explode(pairs).alias("pair")).select("machine", "pair.*")
     varies = (F.max("x") - F.min("x") >= FLAT) & (F.max("y") - F.min("y") >= FLAT)
+    # Not F.corr: it divides by the spread of every pair, also where that is 0, which fails the job in ANSI mode.
+    correlation = F.covar_pop("x", "y") / (F.stddev_pop("x") * F.stddev_pop("y"))
     return rows.groupBy("machine", "signal_a", "signal_b").agg(
-        F.count("*").alias("minutes"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))).alias("correlation"))
+        F.count("*").alias("minutes"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))

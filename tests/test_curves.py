@@ -61,3 +61,13 @@ def test_correlations_equal_those_of_the_minute_table(spark, small_dir):
         assert found[key].minutes == len(pairs)
         expected = np.corrcoef(x.T)[0, 1] if (np.ptp(x, axis=0) >= 1e-6).all() else None
         assert found[key].correlation == (None if expected is None else pytest.approx(expected, abs=1e-7))
+
+
+def test_a_signal_that_never_changes_has_no_correlation(spark):
+    clock = lambda minute: datetime(2025, 3, 3, 10, minute)
+    recorder = [("m", "m/datarecorder/a.csv", i, clock(i), START, float(i), 20.0, 30.0 - i, None, None, "RUN", None) for i in range(5)]
+    t = tables(spark, [("m", "r", 2, "3.3.2025 10:00", "3.3.2025 11:00", 800, 40, None)], recorder, machines=[("m", "drum", None, ["n_UL", "T_drying"], None, None)])
+    samples = spark.createDataFrame([], "machine string, source_file string, line_no bigint, sample_number bigint, IR_temp string, IR_mean string, "
+                                        "n_UL bigint, T_dryness bigint, t_duration_impulse bigint, num_testrun bigint")
+    found = {(r.signal_a, r.signal_b): (r.minutes, r.correlation) for r in curves.sensor_correlation_matrix(t.replaced(ir_samples=samples)).collect()}
+    assert found == {("air_temp_c", "drum_speed_rpm"): (5, None), ("air_temp_c", "humidity_pct"): (5, None), ("drum_speed_rpm", "humidity_pct"): (5, pytest.approx(-1.0))}
