@@ -1,9 +1,8 @@
 """Gap-free numbering (0..n-1) of rows per group, without sending a group to one task.
 
 A plain ``row_number()`` over a machine puts every reading of that machine in
-one task.  Here rows are first collapsed into distinct rows with a copy count
-(partial aggregation, so a line delivered many times costs one row per map
-task), then split into ordered buckets (for readings: hour bins of the time).
+one task.  Here rows are dealt out once, by ordered buckets (for readings: hour
+bins of the time), and collapsed there into distinct rows with a copy count.
 Each bucket is numbered on its own and shifted by the total of the buckets
 before it, taken from a small per-bucket count table.  Copies get consecutive
 numbers; rows with very many copies are expanded in chunks.
@@ -30,9 +29,9 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     ``_n`` column gives the group's row count.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_bucket", bucket)
-    # One exchange on (by, bucket) feeds both the in-bucket window and the bucket totals.
-    clustered = distinct.repartition(*by, "_bucket")
+    # One exchange on (by, bucket) feeds the copy counts, the in-bucket window and the bucket totals.
+    dealt = df.withColumn("_bucket", bucket).repartition(*by, "_bucket")
+    clustered = dealt.groupBy(*cols, "_bucket").agg(F.count(F.lit(1)).alias("_copies"))
     totals = clustered.groupBy(*by, "_bucket").agg(F.sum("_copies").alias("_in_bucket"))
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)))
@@ -46,8 +45,8 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     # keys, so only the small offsets table moves (or is broadcast by AQE).
     placed = within.join(offsets, [*by, "_bucket"]).withColumn("_first", F.col("_offset") + F.col("_before"))
     keep = [*cols, "_n"] if with_total else cols
-    # Copies are expanded in chunks of EXPAND_CHUNK positions: the collapsed row travelled
-    # through the shuffles and sorts as one row, and its expansion streams out chunk by chunk.
+    # Copies are expanded in chunks of EXPAND_CHUNK positions: the collapsed row was sorted
+    # as one row, and its expansion streams out chunk by chunk.
     chunks = placed.withColumn(
         "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / EXPAND_CHUNK).cast("long")))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from drytrace import jobs
@@ -38,3 +40,9 @@ def test_recorder_scan_reads_only_needed_columns(spark, small_dir):
 def test_numbering_has_no_global_window(spark, small_dir):
     plan = plan_text(jobs.gapless_index(spark, small_dir))
     assert "SinglePartition" not in plan
+
+
+def test_numbering_deals_out_rows_once(spark, small_dir):
+    plan = plan_text(jobs.recorder_ingest(spark, small_dir))
+    assert re.search(r"hashpartitioning\(machine#\d+, _bucket#", plan)
+    assert not re.search(r"hashpartitioning\([^)]*line_no#", plan)
