@@ -130,22 +130,23 @@ def recorder_dedup(t: Tables) -> DataFrame:
 
 
 def duplicate_readings_report(t: Tables) -> DataFrame:
-    """Per machine: rows, distinct rows, extra copies, files and times recorded by several distinct rows."""
-    distinct = recorder_dedup(t)
-    per_time = distinct.where(F.col("Timestamp").isNotNull()).groupBy("machine", "Timestamp").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    repeated = per_time.groupBy("machine").agg(F.count(F.when(F.col("_rows") >= 2, F.lit(1))).alias("repeated_timestamps"))
-    per_machine = distinct.groupBy("machine").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.countDistinct("source_file").alias("files"),
+    """Per machine: rows, distinct rows, extra copies, files and times recorded by several distinct rows.
+
+    Rows are compared by 128 bits of hashes over all their columns, so only these and the time are shuffled.
+    """
+    rec = t.recorder_readings
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    cells = [x for c in RECORDER_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
+    rows = rec.select("machine", "Timestamp", F.xxhash64(*cells).alias("_a"), F.xxhash64(F.lit(1), *cells).alias("_b"))
+    distinct = rows.groupBy("machine", "Timestamp", "_a", "_b").agg(F.count(F.lit(1)).alias("_copies"))
+    per_time = distinct.groupBy("machine", "Timestamp").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_copies"))
+    per_machine = per_time.groupBy("machine").agg(
+        F.sum("_copies").alias("rows"), F.sum("_rows").alias("distinct_rows"),
+        F.count(F.when(F.col("Timestamp").isNotNull() & (F.col("_rows") >= 2), F.lit(1))).alias("repeated_timestamps"),
     )
-    out = per_machine.join(repeated, "machine", "left")
-    return out.select(
-        "machine", F.col("rows").cast("long").alias("rows"), "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("extra_copies"), "files",
-        F.coalesce("repeated_timestamps", F.lit(0)).cast("long").alias("repeated_timestamps"),
+    files = rec.groupBy(F.col("machine").alias("_machine")).agg(F.countDistinct("source_file").alias("files"))
+    return per_machine.join(files, F.col("machine").eqNullSafe(F.col("_machine"))).select(
+        "machine", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"), "files", "repeated_timestamps",
     )
 
 

@@ -46,3 +46,8 @@ def test_numbering_deals_out_rows_once(spark, small_dir):
     plan = plan_text(jobs.recorder_ingest(spark, small_dir))
     assert re.search(r"hashpartitioning\(machine#\d+, _bucket#", plan)
     assert not re.search(r"hashpartitioning\([^)]*line_no#", plan)
+
+
+def test_duplicate_report_shuffles_hashes_not_rows(spark, small_dir):
+    plan = plan_text(jobs.duplicate_readings_report(spark, small_dir))
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*alarm_text#", plan)
