@@ -8,12 +8,13 @@ nothing is collected to the driver except the fitted coefficients.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drytrace.functions.parsing import normalise_status, seconds_between
+from drytrace.functions.parsing import normalise_status
+from drytrace.llm.stored import stored
 from drytrace.operators.intervals import DEFAULT_BIN_SECONDS, containing_run
 from drytrace.plans.alignment import runs_of
 from drytrace.plans.infrared import ir_block_mean
@@ -31,8 +32,9 @@ LOGGER_MATCH_SECONDS = 120
 
 def _regressor(features: list[str], label: str, prediction: str = "prediction",
                categories: tuple[str, ...] = ()) -> Pipeline:
-    """Impute missing features with training means, scale, and fit a lightly regularised linear model.
+    """Impute missing features with training means and fit a lightly regularised linear model.
 
+    The regression standardises its features itself, so scaling them first would only add a pass over the data.
     ``categories`` are one-hot encoded; values unseen in training get their own slot.
     """
     imputed = [f"_imp_{c}" for c in features]
@@ -43,9 +45,7 @@ def _regressor(features: list[str], label: str, prediction: str = "prediction",
                    OneHotEncoder(inputCol=f"_idx_{c}", outputCol=f"_oh_{c}", handleInvalid="keep")]
         encoded.append(f"_oh_{c}")
     stages += [
-        VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["_scaled", *encoded], outputCol="_features"),
+        VectorAssembler(inputCols=[*imputed, *encoded], outputCol="_features", handleInvalid="keep"),
         LinearRegression(featuresCol="_features", labelCol=label, predictionCol=prediction,
                          regParam=0.01, elasticNetParam=0.0),
     ]
@@ -189,7 +189,9 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
     """
     rec = t.recorder_readings.select("machine", "source_file", "line_no", "Timestamp", *RECORDER_CHANNELS)
     lines = logger_lines(t.logger_readings)
-    near = F.filter("cells", lambda cell: seconds_between(cell["Time"], F.col("Timestamp")) <= LOGGER_MATCH_SECONDS)
+    # Whole seconds count, so a fraction more is near too.
+    oldest = F.col("Timestamp") - F.make_dt_interval(secs=F.lit(LOGGER_MATCH_SECONDS + 1))
+    near = F.filter("cells", lambda cell: cell["Time"] > oldest)
     observed = with_latest_cells(rec, lines, sensor_dictionary(lines)).withColumn("near", near)
     mean = F.aggregate("near.value", F.lit(0.0), lambda total, value: total + value) / F.size("near")
     ir = ir_block_mean(t.ir_samples).groupBy("machine").agg(
@@ -202,8 +204,8 @@ def virtual_sensor_estimation(t: Tables, split: str = DEFAULT_SPLIT) -> DataFram
     features = [*RECORDER_CHANNELS, "machine_ir_temp", "_hour_sin", "_hour_cos"]
     # Each pipeline stage is fitted with its own pass over the data, and the model then
     # scores every reading: materialise the feature rows once instead of re-running the
-    # as-of join for every pass.
-    rows = cut_lineage(rows)
+    # as-of join for every pass.  From Parquet, fits read little more than the training rows.
+    rows = stored(rows)
     train = rows.where(F.col("logger_temp").isNotNull() & (F.col("Timestamp") < F.lit(split).cast("timestamp_ntz")))
     model = _regressor(features, "logger_temp", "virtual_temp", categories=("machine",)).fit(train)
     return model.transform(rows).select(
