@@ -55,7 +55,8 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
 
     Each output is a result folder (see ``drytrace.sources.releases``) in which
     only the listed machines' parts are replaced, by nothing if a machine has
-    no rows any more.  All inputs are checked before anything is written.  The
+    no rows any more.  Recorder and labelled files are gzip-compressed CSV, since
+    those of earlier runs stay.  All inputs are checked before anything is written.  The
     count of logger lines left without a serial is stored beside them
     (``logger_unserialled``).  Returns one row per listed machine and output
     with the row count now stored for it.
@@ -68,8 +69,8 @@ def machine_outputs_refresh(t: Tables, out_root: str, machines: Sequence[str] |
     own = t.replaced(**{name: getattr(t, name).join(listed, "machine", "left_semi") for name in ("recorder_readings", "logger_readings")})
     labelled = cut_lineage(labelled_recorder_readings(own, bin_seconds))
     wide = logger_run_table(own.logger_readings, t.run_protocols, bin_seconds)
-    publish(f"{root}/recorder_runs", listed, lambda path: write_machine_csv(labelled.drop("dryness"), path, sort_by=order))
-    publish(f"{root}/labelled", listed, lambda path: write_machine_csv(labelled, path, sort_by=order))
+    publish(f"{root}/recorder_runs", listed, lambda path: write_machine_csv(labelled.drop("dryness"), path, sort_by=order, compression="gzip"))
+    publish(f"{root}/labelled", listed, lambda path: write_machine_csv(labelled, path, sort_by=order, compression="gzip"))
     publish(f"{root}/logger_runs", listed, lambda path: write_wide_csv(wide, path))
     # Logger lines that stay without a serial after filling cannot be placed in the wide table.
     unserialled = listed.join(unserialled_lines(own.logger_readings), "machine", "left").fillna(0)

@@ -17,12 +17,13 @@ from drytrace.functions.parsing import RESULT_TIME_FORMAT
 
 
 def write_machine_csv(df: DataFrame, path: str, partition: str = "machine",
-                      sort_by: tuple[str, ...] = ()) -> None:
+                      sort_by: tuple[str, ...] = (), compression: str = "none") -> None:
     """Write ``df`` as header CSV partitioned by machine, replacing only the machines written.
 
     With ``sort_by`` the rows are range-partitioned and sorted on
     ``(machine, *sort_by)``, so a machine's part files, taken in name order,
     hold its rows in that order (the sort runs in parallel, not in one task).
+    Compressed files favour speed over size.
     """
     if sort_by:
         keys = (partition, *sort_by)
@@ -31,6 +32,8 @@ def write_machine_csv(df: DataFrame, path: str, partition: str = "machine",
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("compression", compression)
+        .option("zlib.compress.level", "BEST_SPEED")
         .option("timestampNTZFormat", RESULT_TIME_FORMAT)
         .option("timestampFormat", RESULT_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)

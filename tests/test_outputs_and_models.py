@@ -155,3 +155,11 @@ def test_virtual_sensor_scores_every_reading(spark, small_dir):
     t = Tables(spark, small_dir)
     assert t.recorder_readings.where("Timestamp is null").count() > 0
     assert models.virtual_sensor_estimation(t).where("virtual_temp is not null").count() == t.recorder_readings.count()
+
+
+def test_refresh_compresses_reading_files(spark, small_dir, scratch):
+    root = os.path.join(scratch, "outputs")
+    outputs.machine_outputs_refresh(Tables(spark, small_dir), root)
+    for name in ("recorder_runs", "labelled"):
+        files = [f for _, _, names in os.walk(os.path.join(root, name, "data")) for f in names if f.startswith("part-")]
+        assert files and all(f.endswith(".csv.gz") for f in files)
