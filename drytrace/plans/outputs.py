@@ -104,7 +104,8 @@ def merge_labelled_files(t: Tables, table_path: str, changed_files: DataFrame,
     has no labelled rows now.  Readings of other files aren't tagged at all.
     Running the merge again gives the same table.
     """
-    changed = changed_files.distinct()
+    # Listed once: Spark takes a list derived from the readings for as large as they are and would shuffle them to join it.
+    changed = sized_broadcast(cut_lineage(changed_files.distinct()))
     readings = t.recorder_readings.join(changed, "source_file", "left_semi").select(*t.recorder_readings.columns)
     labelled = labelled_recorder_readings(t.replaced(recorder_readings=readings), bin_seconds)
     publish(table_path, changed, lambda path: labelled.write.partitionBy("source_file").parquet(path))

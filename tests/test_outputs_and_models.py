@@ -163,3 +163,17 @@ def test_refresh_compresses_reading_files(spark, small_dir, scratch):
     for name in ("recorder_runs", "labelled"):
         files = [f for _, _, names in os.walk(os.path.join(root, name, "data")) for f in names if f.startswith("part-")]
         assert files and all(f.endswith(".csv.gz") for f in files)
+
+
+def test_merge_finds_changed_files_without_shuffling_readings(spark, small_dir, scratch, monkeypatch):
+    t = Tables(spark, small_dir)
+    seen = []
+    monkeypatch.setattr(outputs, "labelled_recorder_readings", lambda own, *rest: seen.append(own) or alignment.labelled_recorder_readings(own, *rest))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        outputs.merge_labelled_files(t, os.path.join(scratch, "labelled"), t.recorder_readings.select("source_file"))
+        plan = seen[0].recorder_readings._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
