@@ -2,19 +2,20 @@
 
 A window is a number of consecutive words.  Of the short word groups within a window, the one with the smallest hash is its
 minimiser.  Neighbouring windows mostly share it, so they travel together, as one packed string, to the minimiser's bucket.
-Equal windows have equal minimisers: sorting the windows of a bucket finds all their places and the smallest document
-that holds them.
+Equal windows have equal minimisers: looking up the windows of a bucket finds the smallest document that holds each.
 
 * Buckets are counted first, by minimisers alone.  Texts of buckets with one document never travel.
 * A bucket with more than ``CROWDED`` strings (a phrase that very many documents share, or a large group of copies) would
-  be too much for one task.  Its windows are dealt out by their own digests instead and counted by Spark's aggregation.
+  be too much for one task.  A string that a smaller document holds too goes as a whole, without a look at its windows.
+  The rest are the first of their kind; they hold every window together with the smallest document that has it.
+* If those are still more than ``CROWDED``, their windows are dealt out by their own digests and counted by Spark's aggregation.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _pack(texts: DataFrame, window: int) -> DataFrame:
-    """The words of each stretch as one string; those of crowded buckets as one digest for each window."""
+    """The words of each stretch as one string."""
     kinds = f"id {dict(texts.dtypes)['id']}, row long, first long, bucket long, packed binary, parts long"
 
     def pack(batches):
@@ -86,17 +87,11 @@ def _pack(texts: DataFrame, window: int) -> DataFrame:
             for i in range(len(batch)):
                 words = text[i].as_py().split()
                 for s in stretches[i].as_py():
-                    at, count = s["first"], s["windows"]
-                    if s["parts"]:
-                        packed += [hashlib.md5(b" ".join(words[k:k + window])).digest() for k in range(at, at + count)]
-                        first += range(at, at + count)
-                    else:
-                        packed.append(b" ".join(words[at:at + count + window - 1]))
-                        first.append(at)
-                        count = 1
-                    source += [i] * count
-                    bucket += [s["bucket"]] * count
-                    parts += [s["parts"]] * count
+                    source.append(i)
+                    first.append(s["first"])
+                    bucket.append(s["bucket"])
+                    packed.append(b" ".join(words[s["first"]:s["first"] + s["windows"] + window - 1]))
+                    parts.append(s["parts"])
             taken = pa.array(source, pa.int64())
             columns = [batch.column("id").take(taken), batch.column("row").take(taken), pa.array(first, pa.int64()), pa.array(bucket, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), pa.array(parts, pa.int64())],
@@ -105,21 +100,36 @@ def _pack(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(pack, kinds)
 
 
+def _window_digests(strings: DataFrame, window: int) -> DataFrame:
+    """``id, row, first, part, digest`` of every window of the packed strings."""
+
+    def digests(batches):
+        for batch in batches:
+            source, first, found = [], [], []
+            for i, (text, at) in enumerate(zip(batch.column("packed").to_pylist(), batch.column("first").to_pylist())):
+                own = [hashlib.md5(same).digest() for same in _windows(text, window)]
+                source += [i] * len(own)
+                first += range(at, at + len(own))
+                found += own
+            taken = pa.array(source, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(taken), batch.column("row").take(taken), pa.array(first, pa.int64()),
+                                              batch.column("part").take(taken), pa.array(found, pa.binary())], ["id", "row", "first", "part", "digest"])
+
+    return strings.mapInArrow(digests, f"id {dict(strings.dtypes)['id']}, row long, first long, part long, digest binary")
+
+
+def _windows(text: bytes, window: int) -> list[bytes]:
+    ends = list(accumulate(len(word) + 1 for word in text.split(b" ")))
+    return [text[begin:end - 1] for begin, end in zip([0, *ends], ends[window - 1:])]
+
+
 def earliest_holders(strings: dict[bytes, object], window: int) -> dict[bytes, list]:
     """For each window of each packed string, the smallest of the strings' ids among all that hold the same window."""
-    places = []
-    for text, lowest in strings.items():
-        words = text.split(b" ")
-        ends = np.cumsum([len(w) + 1 for w in words]).tolist()
-        begins = [0, *ends[:-1]]
-        places += [(text[begins[i]:ends[i + window - 1] - 1], lowest, text, i) for i in range(len(words) - window + 1)]
-    places.sort(key=lambda place: place[:2])
-    found = {text: [None] * (text.count(b" ") + 2 - window) for text in strings}
-    for _, same in groupby(places, key=lambda place: place[0]):
-        same = list(same)
-        for _, _, text, i in same:
-            found[text][i] = same[0][1]
-    return found
+    lowest: dict[bytes, object] = {}
+    for text in sorted(strings, key=strings.get):
+        for same in _windows(text, window):
+            lowest.setdefault(same, strings[text])
+    return {text: [lowest[same] for same in _windows(text, window)] for text in strings}
 
 
 def _bucket_spans(rows: list[tuple], window: int) -> Iterator[tuple]:
@@ -184,20 +194,37 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", window: int
               .where("low < high").select("bucket", F.when(F.col("n") > crowded, F.expr(f"1 + n div {max(crowded, 1)}")).otherwise(0).alias("parts")))
     wanted = stretches.join(shared, "bucket").groupBy("id", "row").agg(F.collect_set(F.struct("first", "windows", "bucket", "parts")).alias("stretches"))
     packed = stored(_pack(texts.join(wanted, ["id", "row"]), window))
-    few = _sorted_bucket_spans(packed.where("parts = 0"), window)
-    many = packed.where("parts > 0").select("id", "row", "first", "packed", F.expr("pmod(xxhash64(id), parts)").alias("part"))
-    return few.unionByName(_shared_windows(many).select("id", "row", F.col("first").alias("begin"), (F.col("first") + window).alias("end")))
-
-
-def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows (by digest, ``packed``) that also lie in a document with a smaller id.
-
-    A digest's rows are dealt out by ``part``, so a window that very many documents share is spread over many tasks.
+    columns = ["id", "row", "first", "bucket", "packed"]
+    copied, unique = _copied_strings(packed.where("parts > 0"))
+    # Each of these buckets holds more than ``crowded`` strings, so the list is short.
+    full = unique.groupBy("bucket").count().where(F.col("count") > crowded).select("bucket")
+    calm = unique.join(F.broadcast(full), "bucket", "left_anti")
+    few = _sorted_bucket_spans(packed.where("parts = 0").select(columns).unionByName(calm.select(columns)), window)
+    windows = stored(_window_digests(unique.join(F.broadcast(full), "bucket"), window))
+    many = windows.join(_holders(windows), ["digest", "part"]).where("id > low")
+    return (few.unionByName(copied.select("id", "row", F.col("first").alias("begin"), (F.col("first") + F.col("n_words")).alias("end")))
+            .unionByName(many.select("id", "row", F.col("first").alias("begin"), (F.col("first") + window).alias("end"))))
+
+
+def _copied_strings(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The packed strings that a document with a smaller id holds too, and those of the smallest documents."""
+    strings = strings.withColumns({"part": F.expr("pmod(xxhash64(id), parts)"), "digest": F.unhex(F.md5("packed"))})
+    copied = F.coalesce(F.col("id") > F.col("low"), F.lit(False))
+    found = strings.join(_holders(strings), ["digest", "part"], "left").select(
+        "id", "row", "first", "bucket", "part", copied.alias("copied"), F.when(~copied, F.col("packed")).alias("packed"),
+        F.size(F.split(F.col("packed").cast("string"), " ")).alias("n_words"))
+    found = stored(found)
+    return found.where("copied"), found.where("not copied")
+
+
+def _holders(rows: DataFrame) -> DataFrame:
+    """The smallest id (``low``) for each ``digest`` that documents with different ids share.
+
+    A digest's rows are dealt out by ``part``, so what very many documents share is spread over many tasks.
     """
-    parts = windows.groupBy("packed", "part").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    whole = parts.groupBy("packed").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("part").alias("parts"))
-    holders = whole.where("low < high").select("packed", "low", F.explode("parts").alias("part"))
-    return windows.join(holders, ["packed", "part"]).where("id > low")
+    parts = rows.groupBy("digest", "part").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    whole = parts.groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("part").alias("parts"))
+    return whole.where("low < high").select("digest", "low", F.explode("parts").alias("part"))
 
 
 def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from drytrace.llm.merkle_manifest import check_received, fold_proof, manifest, row_digest
 from drytrace.llm.periodic_runs import collapse_runs, run_digests, runs_of_words
-from drytrace.llm.repeated_passages import drop_repeated_passages
+from drytrace.llm.repeated_passages import drop_repeated_passages, repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree string, runs string, id string, row long"
 
@@ -133,6 +133,17 @@ def test_repeated_passages_equal_brute_force(spark, window, crowded):
     assert sorted((str(r.doc_id), *tuple(r)[1:]) for r in found) == sorted(expected)
 
 
+def test_copies_of_a_text_are_found_by_stretches(spark):
+    text = " ".join(f"w{i}" for i in range(500))
+    documents = spark.createDataFrame([(i, text) for i in range(60)], "doc_id long, text string")
+    found = defaultdict(list)
+    for span in repeated_spans(documents, crowded=5).collect():
+        found[span.id].append((span.begin, span.end))
+    assert set(found) == set(range(1, 60))
+    assert all({i for begin, end in spans for i in range(begin, end)} == set(range(500)) for spans in found.values())
+    assert max(map(len, found.values())) < 451 / 5
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert [df.count() for df in (manifest(empty), run_digests(empty), drop_repeated_passages(empty))] == [0, 0, 0]
